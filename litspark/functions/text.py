@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Token separators: every run of characters outside Unicode letters (L) and numbers (N).
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -58,13 +59,13 @@ def keyword_key_py(s: str | None) -> str | None:
     return _collapse(unicodedata.normalize("NFKC", s).casefold())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Arrow-batched :func:`name_key_py` (Spark has no Unicode normalisation built in)."""
     return names.map(name_key_py, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def keyword_key(keywords: pd.Series) -> pd.Series:
     """Arrow-batched :func:`keyword_key_py`."""
     return keywords.map(keyword_key_py, na_action="ignore")

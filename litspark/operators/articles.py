@@ -24,9 +24,12 @@ from litspark.functions import (
 ARTICLE_COLUMNS = ("pmid", "version", "fetched_at", "search_date", "journal", "country", "title",
                    "abstract_sections", "pub_date", "authors", "keyword_lists")
 
-# Order that picks the current record of a pmid: highest version, latest delivery,
-# smallest request id.
-LATEST_FIRST = (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"))
+
+
+def latest_first():
+    """Order that picks the current record of a pmid: highest version, latest delivery,
+    smallest request id."""
+    return (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"))
 
 
 def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:
@@ -36,7 +39,7 @@ def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:
     the shuffle: each map task forwards at most one row per pmid, which keeps a
     pmid delivered very many times from piling up in one reducer.
     """
-    w = Window.partitionBy("pmid").orderBy(*LATEST_FIRST)
+    w = Window.partitionBy("pmid").orderBy(*latest_first())
     return (citations
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
@@ -80,28 +83,30 @@ def build_pub_info(accepted_articles: DataFrame) -> DataFrame:
     )
 
 
-def explode_authors(accepted_articles: DataFrame) -> DataFrame:
+def explode_authors(accepted_articles: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Author table rows: one per entry in list order (``author_pos`` from 0).
 
     An empty author list gives one row with NULL position, name and affiliation.
-    The title is carried through the explode, so no join back to the articles is needed.
+    The title (and any ``carry`` columns, such as the article's month) ride
+    through the explode, so no join back to the articles is needed.
     """
     return (accepted_articles
-            .select("pmid", "title", F.posexplode_outer("authors").alias("author_pos", "a"))
+            .select("pmid", "title", *carry, F.posexplode_outer("authors").alias("author_pos", "a"))
             .select("pmid", "title",
                     F.col("author_pos").cast("int").alias("author_pos"),
                     author_full_name("a.fore_name", "a.last_name").alias("author"),
-                    last_affiliation("a.affiliations").alias("affiliation")))
+                    last_affiliation("a.affiliations").alias("affiliation"), *carry))
 
 
-def explode_keywords(accepted_articles: DataFrame, lower: bool = True) -> DataFrame:
+def explode_keywords(accepted_articles: DataFrame, lower: bool = True,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Keyword table rows: one per keyword occurrence across all lists.
 
     NULL or empty ``keyword_lists`` and each empty inner list give one NULL row.
     """
     kw = (accepted_articles
-          .select("pmid", "title", F.explode_outer("keyword_lists").alias("kl"))
-          .select("pmid", "title", F.explode_outer("kl").alias("keyword")))
+          .select("pmid", "title", *carry, F.explode_outer("keyword_lists").alias("kl"))
+          .select("pmid", "title", F.explode_outer("kl").alias("keyword"), *carry))
     if lower:
         kw = kw.withColumn("keyword", lower_keyword("keyword"))
     return kw

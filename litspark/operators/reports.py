@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from litspark.operators.ranking import top_n
 
-BY_COUNT = F.desc("n")
 
 
 def _counted(df: DataFrame, key: str) -> DataFrame:
@@ -22,13 +21,13 @@ def _counted(df: DataFrame, key: str) -> DataFrame:
 
 def pubs_by_month(pub_info: DataFrame, k: int | None = None) -> DataFrame:
     """``(month_label, n, rank)``: publications per month label, largest first."""
-    ranked = top_n(_counted(pub_info, "month_label"), [BY_COUNT, F.asc("month_label")], k)
+    ranked = top_n(_counted(pub_info, "month_label"), [F.desc("n"), F.asc("month_label")], k)
     return ranked.select("month_label", "n", "rank")
 
 
 def pubs_by_country(pub_info: DataFrame, k: int | None = None) -> DataFrame:
     """``(country, n, rank)``: publications per journal country, largest first."""
-    ranked = top_n(_counted(pub_info, "country"), [BY_COUNT, F.asc_nulls_last("country")], k)
+    ranked = top_n(_counted(pub_info, "country"), [F.desc("n"), F.asc_nulls_last("country")], k)
     return ranked.select("country", "n", "rank")
 
 
@@ -65,7 +64,7 @@ def top_authors(authors: DataFrame, k: int | None = 10) -> DataFrame:
     """
     counts = (named_authors(authors).groupBy("author")
               .agg(F.count(F.lit(1)).alias("n"), F.min("affiliation").alias("affiliation")))
-    ranked = top_n(counts, [BY_COUNT, F.asc("author")], k)
+    ranked = top_n(counts, [F.desc("n"), F.asc("author")], k)
     return ranked.select("rank", "author", "n", "affiliation")
 
 
@@ -76,7 +75,7 @@ def keyword_counts(keywords: DataFrame) -> DataFrame:
 
 def top_keywords(keywords: DataFrame, k: int | None = 20) -> DataFrame:
     """``(rank, keyword, n)``: most frequent keywords; NULL sorts last with n 0."""
-    ranked = top_n(keyword_counts(keywords), [BY_COUNT, F.asc_nulls_last("keyword")], k)
+    ranked = top_n(keyword_counts(keywords), [F.desc("n"), F.asc_nulls_last("keyword")], k)
     return ranked.select("rank", "keyword", "n")
 
 

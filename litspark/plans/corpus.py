@@ -34,6 +34,11 @@ class Corpus:
     def accepted(self) -> DataFrame:
         return ops.accepted(self.current)
 
+    @property
+    def accepted_with_month(self) -> DataFrame:
+        """Accepted articles with ``month_label`` and ``pub_month`` added."""
+        return ops.with_pub_month(self.accepted)
+
     @property
     def pub_info(self) -> DataFrame:
         return ops.build_pub_info(self.accepted)
