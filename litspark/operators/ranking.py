@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litspark.session import ensure_checkpoint_dir
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,10 +35,17 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], group: Sequence[str]
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [_as_col(c) for c in order]
     group_cols = [F.col(g) for g in group]
+    ensure_checkpoint_dir(spark)
+    # The numbered slices are read twice below (for the offsets and for the
+    # rows).  Range bounds are sampled from the input, and an input coming out
+    # of a shuffle arrives in no fixed order, so two evaluations could cut the
+    # slices differently; a reliable checkpoint fixes one snapshot in the
+    # shared checkpoint folder, which also survives the loss of executors.
     sliced = (df.repartitionByRange(n, *group_cols, *order_cols)
               .sortWithinPartitions(*group_cols, *order_cols)
               .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+              .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     # One row per (group, slice) pair; groups are contiguous in the range order,
     # so this table has about (groups + slices) rows.
     pieces = sliced.groupBy(*group, "_slice").agg(F.min("_row").alias("_first"),
