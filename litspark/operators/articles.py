@@ -71,7 +71,7 @@ def with_pub_month(articles: DataFrame) -> DataFrame:
             .drop("_pm"))
 
 
-def build_pub_info(accepted_articles: DataFrame) -> DataFrame:
+def build_pub_info(accepted_articles: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Publication table rows: first abstract section, country and parsed month."""
     parsed = parse_pub_month("pub_date")
     return accepted_articles.select(
@@ -80,6 +80,7 @@ def build_pub_info(accepted_articles: DataFrame) -> DataFrame:
         "country",
         parsed["month_label"].alias("month_label"),
         parsed["pub_month"].alias("pub_month"),
+        *carry,
     )
 
 

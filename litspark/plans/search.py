@@ -95,7 +95,7 @@ def term_match_trend(spark: SparkSession, table_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _docs_sql(src: str = "current") -> str:
+def docs_sql(src: str = "current") -> str:
     """DuckDB ``docs`` relation: pmid, search date and search tokens of each article."""
     text = ("concat_ws(' ', title, array_to_string(abstract_sections, ' '), "
             "array_to_string(list_transform(keyword_lists, lambda l: array_to_string(l, ' ')), ' '))")
@@ -105,7 +105,7 @@ def _docs_sql(src: str = "current") -> str:
 
 SEARCH_KEYWORD_SQL = articles_sql(
     "SELECT pmid FROM docs WHERE list_has_all(toks, ['kelvid', '19', 'vaccine'])",
-    "current", ctes=(_docs_sql(),))
+    "current", ctes=(docs_sql(),))
 
 RANK_BY_RELEVANCE_SQL = articles_sql("""
 SELECT pmid, score, CAST(row_number() OVER (ORDER BY score DESC, pmid) AS INT) AS rank FROM (
@@ -117,7 +117,7 @@ SELECT pmid, score, CAST(row_number() OVER (ORDER BY score DESC, pmid) AS INT) A
   WHERE list_has_all(d.toks, ['kelvid', '19', 'vaccine'])
   GROUP BY d.pmid)
 QUALIFY rank <= 100000""", "current", ctes=(
-    _docs_sql(),
+    docs_sql(),
     "stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM docs)",
     "q AS (SELECT unnest(['kelvid', '19', 'vaccine']) AS t)",
     "dfs AS (SELECT q.t, count(*) FILTER (WHERE list_contains(d.toks, q.t)) AS df FROM q, docs d GROUP BY q.t)"))
@@ -126,7 +126,7 @@ TERM_MATCH_TREND_SQL = articles_sql("""
 SELECT t.term_key, CAST(date_trunc('month', d.search_date) AS DATE) AS month, count(*) AS n
 FROM terms t JOIN docs d ON list_has_all(d.toks, t.q)
 GROUP BY ALL""", "current", ctes=(
-    _docs_sql(),
+    docs_sql(),
     "terms AS (SELECT DISTINCT array_to_string(list_sort(list_distinct(q)), ' ') AS term_key, "
     "list_distinct(q) AS q FROM (SELECT list_filter(regexp_split_to_array(" + full_lower_sql("term")
     + ", '[^\\pL\\pN]+'), lambda t: t <> '') AS q FROM search_requests) WHERE len(q) > 0)"))
@@ -140,7 +140,7 @@ SELECT request_id, pmid, position FROM (
   FROM reqs r JOIN docs d ON list_has_all(d.toks, r.q) AND d.search_date BETWEEN r.mindate AND r.maxdate
   JOIN scores sc ON sc.term_key = r.term_key AND sc.pmid = d.pmid)
 WHERE retmax IS NULL OR position <= retmax""", "current", ctes=(
-    _docs_sql(),
+    docs_sql(),
     "stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM docs)",
     "reqs AS (SELECT request_id, sort, retmax, mindate, maxdate, list_distinct(q) AS q, "
     "array_to_string(list_sort(list_distinct(q)), ' ') AS term_key FROM (SELECT *, list_filter("
