@@ -26,10 +26,23 @@ ARTICLE_COLUMNS = ("pmid", "version", "fetched_at", "search_date", "journal", "c
 
 
 
+TIE_BREAK_COLUMNS = ("title", "journal", "country", "search_date", "abstract_sections", "keyword_lists",
+                     "pub_date", "authors")
+
+
+def tie_breakers():
+    """Final sort keys for records that agree on every ranking key but differ in content.
+
+    Such records should be repeats of one record; when they are not, these keys
+    still make the choice the same on every run.
+    """
+    return tuple(F.asc_nulls_first(c) for c in TIE_BREAK_COLUMNS)
+
+
 def latest_first():
     """Order that picks the current record of a pmid: highest version, latest delivery,
     smallest request id."""
-    return (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"))
+    return (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"), *tie_breakers())
 
 
 def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:

@@ -71,13 +71,14 @@ def late_arrival_report(citations: DataFrame, late_after_days: int = 7) -> DataF
 
 def first_deliveries(citations: DataFrame) -> DataFrame:
     """Each pmid's earliest delivered row (ties: highest version)."""
-    w = Window.partitionBy("pmid").orderBy(F.asc("fetched_at"), F.desc("version"))
+    w = Window.partitionBy("pmid").orderBy(F.asc("fetched_at"), F.desc("version"), F.asc("request_id"),
+                                           F.asc_nulls_first("search_date"))
     return citations.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def missed_by_window(citations: DataFrame, window_days: int = 7) -> DataFrame:
     """Articles whose first delivery came more than ``window_days`` after their search date."""
-    first = first_deliveries(citations.select("pmid", "fetched_at", "version", "search_date"))
+    first = first_deliveries(citations.select("pmid", "fetched_at", "version", "request_id", "search_date"))
     first_date = utc_date("fetched_at")
     return (first.select("pmid", "search_date", first_date.alias("first_fetch_date"))
             .withColumn("lag_days", F.datediff("first_fetch_date", "search_date").cast("int"))

@@ -68,7 +68,7 @@ MISSED_BY_WINDOW_SQL = """
 SELECT pmid, search_date, first_fetch_date, lag_days FROM (
   SELECT pmid, search_date, CAST(fetched_at AS DATE) AS first_fetch_date,
     CAST(CAST(fetched_at AS DATE) - search_date AS INT) AS lag_days,
-    row_number() OVER (PARTITION BY pmid ORDER BY fetched_at, version DESC) AS rn
+    row_number() OVER (PARTITION BY pmid ORDER BY fetched_at, version DESC, request_id, search_date NULLS FIRST) AS rn
   FROM citations)
 WHERE rn = 1 AND lag_days > 7"""
 

@@ -5,12 +5,16 @@ views under their table names) and compare the answers with the Spark jobs.
 Each fragment is a ``WITH`` list entry; ``articles_sql`` stitches them together.
 """
 
+# Final ordering keys for records equal on every ranking key (as in the Spark jobs).
+TIE_BREAKERS_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "title", "journal", "country", "search_date", "abstract_sections", "keyword_lists", "pub_date", "authors"))
+
 # Latest delivered version per pmid: highest version, latest delivery, smallest request.
 CURRENT_ARTICLES_SQL = """
 current AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY pmid ORDER BY version DESC, fetched_at DESC, request_id ASC) AS rn
+      PARTITION BY pmid ORDER BY version DESC, fetched_at DESC, request_id ASC, """ + TIE_BREAKERS_SQL + """) AS rn
     FROM citations)
   WHERE rn = 1)"""
 
