@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from litspark.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Token separators: every run of characters outside Unicode letters (L) and numbers (N).
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}]+"
 

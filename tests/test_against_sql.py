@@ -13,10 +13,10 @@ import os
 
 import pytest
 
-from litspark.plans import audits, core, ingest, legacy, people, search, trends
+from litspark.plans import audits, core, ingest, legacy, networks, people, search, trends
 from litspark.testing.compare import diff, duckdb_connection
 
-MODULES = (core, audits, people, trends, search, ingest, legacy)
+MODULES = (core, audits, people, trends, search, ingest, legacy, networks)
 
 
 def _cases():
