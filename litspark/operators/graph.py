@@ -5,8 +5,8 @@ round each node takes the smallest label among itself and its neighbours, then
 the label of its label.  Labels only move inside a component, so at the fixed
 point each component carries its smallest node id; jumping makes the number of
 rounds grow with the logarithm of the component diameter instead of the
-diameter.  Each round is a join and a partial aggregation, checkpointed to the
-shared checkpoint folder so lineage stays short and lost executors only redo
+diameter.  Each round is a join and a partial aggregation, written to the shared
+checkpoint folder and read back so plans stay short and lost executors only redo
 one round.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litspark.session import ensure_checkpoint_dir
+from litspark.session import ensure_checkpoint_dir, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -30,17 +30,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     Isolated nodes are their own component.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    adj = _both_ways(edges).checkpoint(eager=True)
-    label = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
+    adj = materialize(_both_ways(edges), "cc-edges")
+    label = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "cc-labels")
     for _ in range(max_rounds):
         nbr = (adj.join(label.withColumnRenamed("id", "v"), "v")
                .groupBy("u").agg(F.min("label").alias("nbr")))
         stepped = (label.join(nbr.withColumnRenamed("u", "id"), "id", "left")
                    .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
         via = stepped.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-        jumped = (stepped.join(via, "label", "left")
-                  .select("id", F.least("label", F.coalesce("jump", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        jumped = materialize(stepped.join(via, "label", "left")
+                             .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")),
+                             "cc-labels")
         changed = (jumped.join(label.withColumnRenamed("label", "old"), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         label = jumped
@@ -55,3 +55,73 @@ def with_component_sizes(components: DataFrame) -> DataFrame:
     """Add ``component_size`` (members per component) via a partial aggregate and a join."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return components.join(sizes, "component")
+
+
+def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping: float = 0.85,
+                      tol: float = 1e-11, max_iter: int = 500, check_every: int = 4) -> DataFrame:
+    """``(id, score)``: PageRank on the graph linking nodes listed together in one group.
+
+    ``incidence`` holds distinct ``(group, id)`` rows (article, author);
+    ``repeated_pairs`` holds ``(a, b, m)`` for every ordered pair of nodes that
+    share ``m >= 2`` groups.  Each pair of co-listed nodes is one undirected
+    edge however many groups it shares.
+
+    The edges are never materialised: a node's incoming mass is the sum over
+    its groups of the group's outgoing mass minus its own, which counts a
+    neighbour once per shared group, so neighbours shared ``m >= 2`` times are
+    corrected by ``(m - 1)`` times their mass; degrees are corrected the same way.
+
+    With even teleport and nodes without neighbours spreading their score
+    evenly, the fixed point is ``y / sum(y)`` where ``y = 1 + d P y`` and ``P``
+    is the random-walk matrix (an isolated node has ``y = 1``).  ``P`` of an
+    undirected graph has real eigenvalues in ``[-1, 1]``, so ``y`` is solved by
+    Chebyshev semi-iteration, which converges at about 0.56 per step for
+    ``d = 0.85`` instead of 0.85 for plain power steps.  Each step is
+    written to the shared checkpoint folder and read back; iteration stops when the
+    total change of the normalised scores in one step is below ``tol``.
+    """
+    spark = incidence.sparkSession
+    ensure_checkpoint_dir(spark)
+    sizes = incidence.groupBy("group").agg(F.count(F.lit(1)).alias("_k"))
+    per_node = (incidence.join(sizes, "group").groupBy("id")
+                .agg(F.sum(F.col("_k") - 1).alias("_raw"), F.count(F.lit(1)).alias("n_groups")))
+    excess = repeated_pairs.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("m") - 1).alias("_extra"))
+    nodes = materialize(per_node.join(excess, "id", "left").select(
+        "id", "n_groups", (F.col("_raw") - F.coalesce("_extra", F.lit(0))).cast("double").alias("deg")), "pr-nodes")
+    inc = materialize(incidence.select("group", "id"), "pr-incidence")
+    pairs = materialize(repeated_pairs.select("a", "b", (F.col("m") - 1).cast("double").alias("extra")),
+                        "pr-pairs")
+
+    def walk(cur: DataFrame) -> DataFrame:
+        """``cur`` plus ``px``: d times the random-walk step applied to ``x``."""
+        w = cur.select("id", F.when(F.col("deg") > 0, F.col("x") / F.col("deg")).otherwise(0.0).alias("w"))
+        group_mass = inc.join(w, "id").groupBy("group").agg(F.sum("w").alias("g"))
+        incoming = inc.join(group_mass, "group").groupBy("id").agg(F.sum("g").alias("_in"))
+        fix = (pairs.join(w.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id"))
+               .agg(F.sum(F.col("extra") * F.col("w")).alias("_fix")))
+        return (cur.join(w, "id").join(incoming, "id", "left").join(fix, "id", "left")
+                .withColumn("px", damping * (F.coalesce("_in", F.lit(0.0)) - F.col("n_groups") * F.col("w")
+                                             - F.coalesce("_fix", F.lit(0.0))))
+                .drop("w", "_in", "_fix"))
+
+    def change(cur: DataFrame) -> float:
+        sx = cur.agg(F.sum("x")).scalar()
+        sp = cur.agg(F.sum("x_prev")).scalar()
+        return cur.agg(F.sum(F.abs(F.col("x") / sx - F.col("x_prev") / sp))).first()[0]
+
+    base = nodes.select("id", "deg", "n_groups", F.lit(1.0).alias("x"))
+    cur = materialize(walk(base).select("id", "deg", "n_groups", (F.col("px") + 1.0).alias("x"),
+                                        F.col("x").alias("x_prev")), "pr-step")
+    rho2 = damping * damping
+    omega = 1.0
+    for k in range(1, max_iter):
+        omega = 1.0 / (1.0 - rho2 / 2.0) if k == 1 else 1.0 / (1.0 - rho2 * omega / 4.0)
+        stepped = walk(cur)
+        cur = materialize(stepped.select(
+            "id", "deg", "n_groups",
+            (F.lit(omega) * (F.col("px") + 1.0 - F.col("x_prev")) + F.col("x_prev")).alias("x"),
+            F.col("x").alias("x_prev")), "pr-step")
+        if k % check_every == 0 and change(cur) < tol:
+            total = cur.agg(F.sum("x")).scalar()
+            return cur.select("id", (F.col("x") / total).alias("score"))
+    raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")

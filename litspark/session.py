@@ -53,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/litspark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used between iterations of a loop: unlike ``checkpoint()``, which keeps the
+    original logical plan for statistics, the re-read frame starts a fresh
+    plan, so plans stay the same size however many iterations run.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
