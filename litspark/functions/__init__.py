@@ -9,6 +9,7 @@ from litspark.functions.articles import (
     lower_keyword,
     month_number,
     parse_pub_month,
+    pub_date_parts,
     reject_reason,
     utc_date,
 )
@@ -25,6 +26,6 @@ from litspark.functions.text import (
 __all__ = [
     "MONTH_NUMBERS", "REQUIRED_FIELDS", "TOKEN_SEPARATOR", "abstract_text", "article_text",
     "author_full_name", "code_point_length", "first_abstract_section", "keyword_key",
-    "last_affiliation", "lower_keyword", "month_number", "name_key", "parse_pub_month",
+    "last_affiliation", "lower_keyword", "month_number", "name_key", "parse_pub_month", "pub_date_parts",
     "reject_reason", "tokens", "utc_date",
 ]

@@ -35,6 +35,13 @@ def month_number(month: Column | str) -> Column:
     return F.coalesce(F.try_element_at(mapping, month), month)
 
 
+def pub_date_parts(pub_date: Column | str) -> Column:
+    """Struct ``(year, month)``: the printed year and month number as text, ``None`` when absent."""
+    pub_date = _col(pub_date)
+    return F.struct(F.coalesce(pub_date["year"], F.lit("None")).alias("year"),
+                    F.coalesce(month_number(pub_date["month"]), F.lit("None")).alias("month"))
+
+
 def parse_pub_month(pub_date: Column | str) -> Column:
     """Struct ``(month_label, pub_month)`` from the printed issue year and month.
 
@@ -43,9 +50,8 @@ def parse_pub_month(pub_date: Column | str) -> Column:
     of that month and the ``yyyy-MM`` label; anything else gives a NULL date and
     the label ``y-m`` (``2021-None``, ``None-None``), which is never NULL.
     """
-    pub_date = _col(pub_date)
-    y = F.coalesce(pub_date["year"], F.lit("None"))
-    m = F.coalesce(month_number(pub_date["month"]), F.lit("None"))
+    parts = pub_date_parts(pub_date)
+    y, m = parts["year"], parts["month"]
     parsable = (y.rlike("^[0-9]{4}$") & m.rlike("^[0-9]{1,2}$")
                 & m.try_cast("int").between(1, 12))
     pub_month = F.when(

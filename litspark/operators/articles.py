@@ -129,3 +129,12 @@ def explode_keywords(accepted_articles: DataFrame, lower: bool = True,
 def keyword_occurrences(accepted_articles: DataFrame) -> DataFrame:
     """Raw keywords as written (not lower-cased), one row per occurrence, NULLs kept."""
     return explode_keywords(accepted_articles, lower=False)
+
+
+def join_article_authors(articles: DataFrame, author_rows: DataFrame) -> DataFrame:
+    """Author rows with their article's title: an inner equi-join on ``pmid``.
+
+    ``explode_authors`` already carries the title through the explode, which
+    needs no shuffle; this join is for author rows that arrive separately.
+    """
+    return articles.select("pmid", "title").join(author_rows.drop("title"), "pmid")

@@ -104,3 +104,25 @@ def term_matches(docs: DataFrame, terms: DataFrame, with_scores: bool = True,
 def bm25_idf(n_docs: float, df: float) -> float:
     """BM25 inverse document frequency (the ``+1`` form that is never negative)."""
     return math.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+
+
+def text_tokens(corpus: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(pmid, tokens)`` for any table: ``id_col`` becomes the id, ``text_col`` the text."""
+    return corpus.select(F.col(id_col).alias("pmid"), tokens(text_col).alias("tokens"))
+
+
+def search_text(spark: SparkSession, corpus: DataFrame, term: str, id_col: str, text_col: str) -> DataFrame:
+    """Ids of the rows of ``corpus`` whose ``text_col`` holds every token of ``term``."""
+    docs = text_tokens(corpus, id_col, text_col)
+    return match_all_tokens(docs, term_tokens(spark, term)).select(F.col("pmid").alias(id_col))
+
+
+def rank_text(spark: SparkSession, corpus: DataFrame, term: str, id_col: str, text_col: str,
+              k: int = 100000) -> DataFrame:
+    """``(id, score, rank)``: BM25-ranked rows of any table matching ``term``, first ``k`` ranks."""
+    from litspark.operators.ranking import rank_rows
+
+    docs = text_tokens(corpus, id_col, text_col)
+    hits = term_matches(docs, terms_frame(spark, term), keep=())
+    ranked = rank_rows(hits, [F.desc("score"), F.asc("pmid")])
+    return ranked.filter(F.col("rank") <= k).select(F.col("pmid").alias(id_col), "score", "rank")

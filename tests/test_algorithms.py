@@ -167,3 +167,10 @@ def test_running_top_k(spark):
         for i, (k, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:3]):
             want[(t, i + 1)] = (k, n)
     assert got == want
+
+
+def test_search_any_text_column(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    assert search.search_text(spark, docs, "thble erin", "doc_id", "text").count() == 117
+    top = search.rank_text(spark, docs, "thble erin", "doc_id", "text", k=3).orderBy("rank").collect()
+    assert [(r.doc_id, r.score) for r in top] == [(378, 4.357077), (422, 4.305681), (25, 4.302243)]
