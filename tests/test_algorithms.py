@@ -174,3 +174,31 @@ def test_search_any_text_column(spark, data_root):
     assert search.search_text(spark, docs, "thble erin", "doc_id", "text").count() == 117
     top = search.rank_text(spark, docs, "thble erin", "doc_id", "text", k=3).orderBy("rank").collect()
     assert [(r.doc_id, r.score) for r in top] == [(378, 4.357077), (422, 4.305681), (25, 4.302243)]
+
+
+def test_keyword_suggestions_beat_popularity_on_held_out_articles(spark):
+    from litspark.operators import topics
+    from litspark.schemas import CITATION
+    from tests.conftest import author, citation, pub
+
+    # Made-up articles: each topic has its own words and keyword; "common" is frequent everywhere.
+    rng = random.Random(11)
+    topic_words = {"cardio": ["heart", "artery", "pressure"], "neuro": ["brain", "neuron", "cortex"],
+                   "onco": ["tumour", "cancer", "chemo"]}
+    rows = []
+    for pmid in range(1, 301):
+        topic = rng.choice(sorted(topic_words))
+        words = rng.sample(topic_words[topic], 2) + ["study", "results"]
+        kws = [[topic, "common"]] if topic != "onco" else [[topic]]
+        rows.append(citation(pmid, " ".join(words), ["Patients were observed."], "X", pub("2021", "01"),
+                             [author("A", "B", [])], kws))
+    df = spark.createDataFrame(rows, CITATION)
+    train, test = df.filter(F.col("pmid") % 4 != 0), df.filter(F.col("pmid") % 4 == 0)
+    model = topics.KeywordSuggester().fit(train)
+    truth = topics.article_keywords(test)
+    top1 = model.suggest(test, 1)
+    assert topics.precision_at_k(top1, truth) >= 0.9
+    popular = (topics.article_keywords(train).groupBy("keyword").count()
+               .orderBy(F.desc("count"), "keyword").first()["keyword"])
+    baseline = test.select("pmid", F.lit(popular).alias("keyword"))
+    assert topics.precision_at_k(top1, truth) > topics.precision_at_k(baseline, truth)
