@@ -58,7 +58,7 @@ def with_component_sizes(components: DataFrame) -> DataFrame:
 
 
 def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-11, max_iter: int = 500, check_every: int = 4) -> DataFrame:
+                      tol: float = 1e-10, max_iter: int = 500, check_every: int = 2) -> DataFrame:
     """``(id, score)``: PageRank on the graph linking nodes listed together in one group.
 
     ``incidence`` holds distinct ``(group, id)`` rows (article, author);
@@ -109,7 +109,10 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
         sp = cur.agg(F.sum("x_prev")).scalar()
         return cur.agg(F.sum(F.abs(F.col("x") / sx - F.col("x_prev") / sp))).first()[0]
 
-    base = nodes.select("id", "deg", "n_groups", F.lit(1.0).alias("x"))
+    # Start near the answer: y averages 1 / (1 - d) over every connected component,
+    # and is exactly 1 for a node without neighbours.
+    base = nodes.select("id", "deg", "n_groups",
+                        F.when(F.col("deg") > 0, F.lit(1.0 / (1.0 - damping))).otherwise(F.lit(1.0)).alias("x"))
     cur = materialize(walk(base).select("id", "deg", "n_groups", (F.col("px") + 1.0).alias("x"),
                                         F.col("x").alias("x_prev")), "pr-step")
     rho2 = damping * damping
