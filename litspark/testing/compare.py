@@ -11,9 +11,6 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("citations", "xml_files", "search_requests", "id_lists", "legacy_pub_info",
-          "legacy_authors", "legacy_keywords")
-
 
 def duckdb_connection(table_dir: str) -> duckdb.DuckDBPyConnection:
     """In-process DuckDB with every Parquet table of ``table_dir`` as a view."""
