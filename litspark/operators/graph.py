@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litspark.session import ensure_checkpoint_dir, materialize
+from litspark.session import IterationFolders, ensure_checkpoint_dir, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -31,20 +31,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     adj = materialize(_both_ways(edges), "cc-edges")
-    label = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "cc-labels")
+    rounds = IterationFolders(nodes.sparkSession, "cc-labels")
+    label = rounds.write(nodes.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         nbr = (adj.join(label.withColumnRenamed("id", "v"), "v")
                .groupBy("u").agg(F.min("label").alias("nbr")))
         stepped = (label.join(nbr.withColumnRenamed("u", "id"), "id", "left")
                    .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
         via = stepped.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-        jumped = materialize(stepped.join(via, "label", "left")
-                             .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")),
-                             "cc-labels")
+        jumped = rounds.write(stepped.join(via, "label", "left")
+                              .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
         changed = (jumped.join(label.withColumnRenamed("label", "old"), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         label = jumped
         if changed == 0:
+            rounds.close()
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
@@ -94,15 +95,17 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
 
     def walk(cur: DataFrame) -> DataFrame:
         """``cur`` plus ``px``: d times the random-walk step applied to ``x``."""
-        w = cur.select("id", F.when(F.col("deg") > 0, F.col("x") / F.col("deg")).otherwise(0.0).alias("w"))
+        cw = cur.withColumn("w", F.when(F.col("deg") > 0, F.col("x") / F.col("deg")).otherwise(0.0))
+        w = cw.select("id", "w")
         group_mass = inc.join(w, "id").groupBy("group").agg(F.sum("w").alias("g"))
-        incoming = inc.join(group_mass, "group").groupBy("id").agg(F.sum("g").alias("_in"))
-        fix = (pairs.join(w.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id"))
-               .agg(F.sum(F.col("extra") * F.col("w")).alias("_fix")))
-        return (cur.join(w, "id").join(incoming, "id", "left").join(fix, "id", "left")
-                .withColumn("px", damping * (F.coalesce("_in", F.lit(0.0)) - F.col("n_groups") * F.col("w")
-                                             - F.coalesce("_fix", F.lit(0.0))))
-                .drop("w", "_in", "_fix"))
+        # Mass arriving through each shared group, minus the surplus of neighbours shared twice or more.
+        arriving = (inc.join(group_mass, "group").select("id", F.col("g").alias("v"))
+                    .unionByName(pairs.join(w.withColumnRenamed("id", "a"), "a")
+                                 .select(F.col("b").alias("id"), (-F.col("extra") * F.col("w")).alias("v"))))
+        incoming = arriving.groupBy("id").agg(F.sum("v").alias("_in"))
+        return (cw.join(incoming, "id", "left")
+                .withColumn("px", damping * (F.coalesce("_in", F.lit(0.0)) - F.col("n_groups") * F.col("w")))
+                .drop("w", "_in"))
 
     def change(cur: DataFrame) -> float:
         sx = cur.agg(F.sum("x")).scalar()
@@ -113,18 +116,20 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
     # and is exactly 1 for a node without neighbours.
     base = nodes.select("id", "deg", "n_groups",
                         F.when(F.col("deg") > 0, F.lit(1.0 / (1.0 - damping))).otherwise(F.lit(1.0)).alias("x"))
-    cur = materialize(walk(base).select("id", "deg", "n_groups", (F.col("px") + 1.0).alias("x"),
-                                        F.col("x").alias("x_prev")), "pr-step")
+    steps = IterationFolders(spark, "pr-step")
+    cur = steps.write(walk(base).select("id", "deg", "n_groups", (F.col("px") + 1.0).alias("x"),
+                                        F.col("x").alias("x_prev")))
     rho2 = damping * damping
     omega = 1.0
     for k in range(1, max_iter):
         omega = 1.0 / (1.0 - rho2 / 2.0) if k == 1 else 1.0 / (1.0 - rho2 * omega / 4.0)
         stepped = walk(cur)
-        cur = materialize(stepped.select(
+        cur = steps.write(stepped.select(
             "id", "deg", "n_groups",
             (F.lit(omega) * (F.col("px") + 1.0 - F.col("x_prev")) + F.col("x_prev")).alias("x"),
-            F.col("x").alias("x_prev")), "pr-step")
+            F.col("x").alias("x_prev")))
         if k % check_every == 0 and change(cur) < tol:
+            steps.close()
             total = cur.agg(F.sum("x")).scalar()
             return cur.select("id", (F.col("x") / total).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")

@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove reliable-checkpoint files once their data frames are garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -65,3 +67,36 @@ def materialize(df, purpose: str):
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote (through the cluster's file system client)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+class IterationFolders:
+    """Per-iteration tables of one loop under the shared checkpoint folder.
+
+    Each ``write`` materialises a frame (see :func:`materialize`) in a new
+    folder and removes the folder written two iterations earlier, which no
+    plan reads any more; ``close`` removes what is left except the final frame's.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, keep: int = 2):
+        self.spark = spark
+        self.purpose = purpose
+        self.keep = keep
+        self.paths: list[str] = []
+
+    def write(self, df):
+        path = scratch_path(self.spark, self.purpose)
+        df.write.parquet(path)
+        self.paths.append(path)
+        while len(self.paths) > self.keep:
+            _remove(self.spark, self.paths.pop(0))
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        while len(self.paths) > 1:
+            _remove(self.spark, self.paths.pop(0))
