@@ -26,17 +26,18 @@ ARTICLE_COLUMNS = ("pmid", "version", "fetched_at", "search_date", "journal", "c
 
 
 
-TIE_BREAK_COLUMNS = ("title", "journal", "country", "search_date", "abstract_sections", "keyword_lists",
-                     "pub_date", "authors")
-
-
 def tie_breakers():
     """Final sort keys for records that agree on every ranking key but differ in content.
 
     Such records should be repeats of one record; when they are not, these keys
-    still make the choice the same on every run.
+    still make the choice the same on every run.  They are scalars (text fields,
+    list sizes, date parts), so the nested lists themselves need not travel
+    through the shuffle when a job does not use them.
     """
-    return tuple(F.asc_nulls_first(c) for c in TIE_BREAK_COLUMNS)
+    keys = [F.col(c) for c in ("title", "journal", "country", "search_date")]
+    keys += [F.size(c) for c in ("abstract_sections", "authors", "keyword_lists")]
+    keys += [F.col("pub_date")[f] for f in ("year", "month", "day", "medline_date")]
+    return tuple(k.asc_nulls_first() for k in keys)
 
 
 def latest_first():
@@ -45,24 +46,34 @@ def latest_first():
     return (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"), *tie_breakers())
 
 
-def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:
+def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS, with_reason: bool = False) -> DataFrame:
     """One row per pmid: its latest delivered version.
 
     Planned as ``row_number() = 1`` so Spark inserts a partial group limit before
     the shuffle: each map task forwards at most one row per pmid, which keeps a
     pmid delivered very many times from piling up in one reducer.
+
+    With ``with_reason`` the rejection reason is computed before the shuffle
+    and kept as a ``reason`` column, so validation afterwards needs none of the
+    nested lists and Catalyst can leave out the ones a job does not read.
     """
     w = Window.partitionBy("pmid").orderBy(*latest_first())
-    return (citations
+    rows = citations.withColumn("reason", reject_reason()) if with_reason else citations
+    keep = [*columns, "reason"] if with_reason else list(columns)
+    return (rows
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
-            .select(*columns))
+            .select(*keep))
 
 
 def validate(articles: DataFrame) -> DataFrame:
-    """Add ``accepted`` and ``reason`` (first NULL required field, else NULL)."""
-    reason = reject_reason()
-    return articles.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    """Add ``accepted`` and ``reason`` (first NULL required field, else NULL).
+
+    A ``reason`` column computed earlier (see :func:`latest_versions`) is reused.
+    """
+    if "reason" not in articles.columns:
+        articles = articles.withColumn("reason", reject_reason())
+    return articles.withColumn("accepted", F.col("reason").isNull())
 
 
 def accepted(articles: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ LATEST_ARTICLE_VERSIONS_SQL = articles_sql(
 
 def validate_articles(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(pmid, accepted, reason)`` for every current article; reason names the first NULL field."""
-    return ops.validate(Corpus(spark, table_dir).current).select("pmid", "accepted", "reason")
+    return ops.validate(Corpus(spark, table_dir).current_checked).select("pmid", "accepted", "reason")
 
 
 VALIDATE_ARTICLES_SQL = articles_sql("""
@@ -47,7 +47,7 @@ SELECT pmid, reason IS NULL AS accepted, reason FROM (
 
 def rejected_articles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Side output of validation: ``(pmid, reason)`` of rejected current articles."""
-    return ops.rejected(Corpus(spark, table_dir).current).select("pmid", "reason")
+    return ops.rejected(Corpus(spark, table_dir).current_checked).select("pmid", "reason")
 
 
 def parse_pub_month(spark: SparkSession, table_dir: str) -> DataFrame:

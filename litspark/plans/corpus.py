@@ -30,9 +30,14 @@ class Corpus:
     def current(self) -> DataFrame:
         return ops.latest_versions(self.citations)
 
+    @property
+    def current_checked(self) -> DataFrame:
+        """Current records with their rejection ``reason`` (NULL when accepted)."""
+        return ops.latest_versions(self.citations, with_reason=True)
+
     @property
     def accepted(self) -> DataFrame:
-        return ops.accepted(self.current)
+        return ops.accepted(self.current_checked)
 
     @property
     def accepted_with_month(self) -> DataFrame:

@@ -7,7 +7,8 @@ Each fragment is a ``WITH`` list entry; ``articles_sql`` stitches them together.
 
 # Final ordering keys for records equal on every ranking key (as in the Spark jobs).
 TIE_BREAKERS_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in (
-    "title", "journal", "country", "search_date", "abstract_sections", "keyword_lists", "pub_date", "authors"))
+    "title", "journal", "country", "search_date", "len(abstract_sections)", "len(authors)", "len(keyword_lists)",
+    "pub_date.year", "pub_date.month", "pub_date.day", "pub_date.medline_date"))
 
 # Latest delivered version per pmid: highest version, latest delivery, smallest request.
 CURRENT_ARTICLES_SQL = """
