@@ -29,32 +29,48 @@ def delivery_history(citations: DataFrame) -> DataFrame:
     )
 
 
-def delivery_quality_profile(citations: DataFrame) -> DataFrame:
-    """Per UTC delivery date: rows, distinct pmids, exact repeats and missing fields.
+DELIVERY_KEY = ("pmid", "version", "request_id", "fetched_at")
 
-    Exact repeats are found by grouping on every column first, which collapses
-    the copies map-side; the per-date figures are then sums weighted by copies.
-    """
-    cols = citations.columns
-    copies = citations.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    c = F.col("_copies")
 
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, c).otherwise(0)), F.lit(0)).cast("long")
+def exact_repeats_by_date(citations: DataFrame) -> DataFrame:
+    """``(fetch_date, n_repeats)``: rows minus distinct rows per UTC delivery date (NULLs equal).
 
+    Identical rows share their delivery key, so keys are counted first on four
+    scalar columns; only rows whose key occurs more than once -- usually a few
+    percent -- are compared on every column.
+    """
+    repeated_keys = (citations.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("_k"))
+                     .filter(F.col("_k") > 1).drop("_k"))
+    # The key columns are never NULL, so a plain equi-join on them is exact.
+    suspects = citations.join(repeated_keys, list(DELIVERY_KEY), "left_semi")
+    copies = suspects.groupBy(*citations.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.withColumn("fetch_date", utc_date("fetched_at"))
-            .groupBy("fetch_date").agg(
-                F.sum(c).cast("long").alias("n_rows"),
-                F.count_distinct("pmid").alias("n_pmids"),
-                F.sum(c - 1).cast("long").alias("n_repeats"),
-                weighted(F.col("title").isNull()).alias("n_null_title"),
-                weighted(F.col("title") == "").alias("n_empty_title"),
-                weighted(F.col("abstract_sections").isNull()).alias("n_null_abstract"),
-                weighted(F.col("authors").isNull()).alias("n_null_authors"),
-                weighted(F.col("country").isNull()).alias("n_null_country"),
-                weighted(F.col("keyword_lists").isNull()).alias("n_null_keywords"),
-                weighted(F.col("version") > 1).alias("n_versions_gt1"),
-            ))
+            .groupBy("fetch_date").agg(F.sum(F.col("_copies") - 1).cast("long").alias("n_repeats")))
+
+
+def delivery_quality_profile(citations: DataFrame) -> DataFrame:
+    """Per UTC delivery date: rows, distinct pmids, exact repeats and missing fields.
+
+    Field counts are one partially aggregated pass over narrow flags; exact
+    repeats come from :func:`exact_repeats_by_date`, so full nested rows are
+    only shuffled for rows that share a delivery key.
+    """
+    per_date = (citations.withColumn("fetch_date", utc_date("fetched_at"))
+                .groupBy("fetch_date").agg(
+                    F.count(F.lit(1)).alias("n_rows"),
+                    F.count_distinct("pmid").alias("n_pmids"),
+                    _n(F.col("title").isNull()).alias("n_null_title"),
+                    _n(F.col("title") == "").alias("n_empty_title"),
+                    _n(F.col("abstract_sections").isNull()).alias("n_null_abstract"),
+                    _n(F.col("authors").isNull()).alias("n_null_authors"),
+                    _n(F.col("country").isNull()).alias("n_null_country"),
+                    _n(F.col("keyword_lists").isNull()).alias("n_null_keywords"),
+                    _n(F.col("version") > 1).alias("n_versions_gt1")))
+    repeats = exact_repeats_by_date(citations)
+    return (per_date.join(repeats, "fetch_date", "left")
+            .select("fetch_date", "n_rows", "n_pmids", F.coalesce("n_repeats", F.lit(0)).cast("long").alias("n_repeats"),
+                    "n_null_title", "n_empty_title", "n_null_abstract", "n_null_authors", "n_null_country",
+                    "n_null_keywords", "n_versions_gt1"))
 
 
 def late_arrival_report(citations: DataFrame, late_after_days: int = 7) -> DataFrame:
