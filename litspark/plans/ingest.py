@@ -141,18 +141,21 @@ def weekly_history_replay(spark: SparkSession, table_dir: str, term: str = DEFAU
                      F.explode(F.sequence("mindate", "maxdate")).alias("search_date")))
     accepted = Corpus(spark, table_dir).accepted
     docs = accepted.withColumn("tokens", tokens(article_text()))
-    hits = search_ops.match_all_tokens(docs, q).drop("tokens").join(weeks, "search_date")
-    tables = {"pub_info": ops.build_pub_info(hits, carry=("ingest_id",)),
-              "authors": ops.explode_authors(hits, carry=("ingest_id",)),
-              "keywords": ops.explode_keywords(hits, carry=("ingest_id",))}
-    for name in ("authors", "keywords", "pub_info"):
+    ensure_checkpoint_dir(spark)
+    # The hits feed three writes; one checkpoint keeps them identical and computed once.
+    hits = (search_ops.match_all_tokens(docs, q).drop("tokens").join(weeks, "search_date")
+            .checkpoint(eager=True))
+    tables = {"authors": ops.explode_authors(hits, carry=("ingest_id",)),
+              "keywords": ops.explode_keywords(hits, carry=("ingest_id",)),
+              "pub_info": ops.build_pub_info(hits, carry=("ingest_id",))}
+    for name, rows in tables.items():
         cols = [f.name for f in store.schemas[name].fields]
-        (tables[name].select(*cols, "ingest_id").write.mode("append").partitionBy("ingest_id")
-         .parquet(store.path(name)))
+        # Each week is its own partition; rerunning the replay replaces those partitions.
+        (rows.select(*cols, "ingest_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_id").parquet(store.path(name)))
     return store.read("pub_info").groupBy("month_label").agg(F.count(F.lit(1)).alias("n"))
 
 
-
 def _hits_sql(start: str, end: str) -> str:
     return ("hits AS (SELECT pmid, search_date FROM docs WHERE list_has_all(toks, ['kelvid', '19', 'vaccine']) "
             f"AND search_date BETWEEN DATE '{start}' AND DATE '{end}')")
