@@ -117,9 +117,10 @@ def append_batch_plain(spark: SparkSession, table_dir: str,
     Windows that share a date store the shared articles twice, as plain appends do.
     """
     store = open_store(spark, store_root, "plain")
+    ensure_checkpoint_dir(spark)
     accepted = Corpus(spark, table_dir).accepted
     for end in ends:
-        batch = filter_date_window(accepted, end, 7)
+        batch = filter_date_window(accepted, end, 7).checkpoint(eager=True)
         store.append_batch(normalised_tables(batch), new_ingest_id(f"week-{end}"))
     return store.read("pub_info")
 
