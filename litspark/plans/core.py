@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from litspark.functions import parse_pub_month as pub_month_parts
 from litspark.operators import articles as ops
