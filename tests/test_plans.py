@@ -41,3 +41,15 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(request_id), EqualTo(request_id,1300)" in text
     late = _formatted(audits.late_arrival_report(spark, small_dir))
     assert "ReadSchema: struct<fetched_at:timestamp,search_date:date>" in late
+
+
+def test_country_report_shuffles_no_nested_lists(spark, small_dir):
+    from litspark.operators import reports
+    from litspark.plans.corpus import Corpus
+
+    text = _formatted(reports.country_counts(Corpus(spark, small_dir).pub_info))
+    exchanges = [block for block in text.split("\n\n") if block.lstrip().startswith("(") and "Exchange" in
+                 block.splitlines()[0]]
+    assert exchanges
+    for block in exchanges:
+        assert "authors" not in block and "abstract_sections" not in block and "keyword_lists" not in block
