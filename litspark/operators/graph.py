@@ -59,7 +59,7 @@ def with_component_sizes(components: DataFrame) -> DataFrame:
 
 
 def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-10, max_iter: int = 500, check_every: int = 2) -> DataFrame:
+                      tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
     """``(id, score)``: PageRank on the graph linking nodes listed together in one group.
 
     ``incidence`` holds distinct ``(group, id)`` rows (article, author);
@@ -121,14 +121,20 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
                                         F.col("x").alias("x_prev")))
     rho2 = damping * damping
     omega = 1.0
-    for k in range(1, max_iter):
-        omega = 1.0 / (1.0 - rho2 / 2.0) if k == 1 else 1.0 / (1.0 - rho2 * omega / 4.0)
-        stepped = walk(cur)
-        cur = steps.write(stepped.select(
-            "id", "deg", "n_groups",
-            (F.lit(omega) * (F.col("px") + 1.0 - F.col("x_prev")) + F.col("x_prev")).alias("x"),
-            F.col("x").alias("x_prev")))
-        if k % check_every == 0 and change(cur) < tol:
+    k = 0
+    while k < max_iter:
+        # Two steps per written table: the plan of two steps stays small, and the
+        # write, re-read and convergence check are paid once per pair of steps.
+        nxt = cur
+        for _ in range(2):
+            k += 1
+            omega = 1.0 / (1.0 - rho2 / 2.0) if k == 1 else 1.0 / (1.0 - rho2 * omega / 4.0)
+            nxt = walk(nxt).select(
+                "id", "deg", "n_groups",
+                (F.lit(omega) * (F.col("px") + 1.0 - F.col("x_prev")) + F.col("x_prev")).alias("x"),
+                F.col("x").alias("x_prev"))
+        cur = steps.write(nxt)
+        if change(cur) < tol:
             steps.close()
             total = cur.agg(F.sum("x")).scalar()
             return cur.select("id", (F.col("x") / total).alias("score"))
