@@ -77,9 +77,9 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
     is the random-walk matrix (an isolated node has ``y = 1``).  ``P`` of an
     undirected graph has real eigenvalues in ``[-1, 1]``, so ``y`` is solved by
     Chebyshev semi-iteration, which converges at about 0.56 per step for
-    ``d = 0.85`` instead of 0.85 for plain power steps.  Each step is
-    written to the shared checkpoint folder and read back; iteration stops when the
-    total change of the normalised scores in one step is below ``tol``.
+    ``d = 0.85`` instead of 0.85 for plain power steps.  Every second step is
+    written to the shared checkpoint folder and read back; iteration stops when
+    the total change of the normalised scores in one step is below ``tol``.
     """
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
