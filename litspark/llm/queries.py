@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import exact_dedup, line_dedup, near_dedup
+from litspark.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 from litspark.llm.tables import read_table
 
 
@@ -23,3 +23,9 @@ def repeated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return near_dedup.near_duplicates(read_table(spark, table_dir, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier document has."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, table_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
