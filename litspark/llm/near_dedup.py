@@ -133,6 +133,21 @@ def _links_in_tile(tile: pd.DataFrame, percent: int, n_bits: int) -> pd.DataFram
     return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
 
+def _groups(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of star edges ``(src, dst)`` that join documents to bucket leaders.
+
+    A document of a large group has as many leaders as bands.  Each one first moves to its
+    smallest leader, which leaves a few distinct edges of a large group for the search.
+    """
+    ends = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    moved = stored(ends.groupBy(F.col("src").alias("id")).agg(F.min(F.least("src", "dst")).alias("to")), "moved")
+    src, dst = (moved.select(F.col("id").alias(c), F.col("to").alias(f"{c}_to")) for c in ("src", "dst"))
+    fewer = stored(edges.join(src, "src").select("src_to", "dst").distinct().join(dst, "dst")
+                   .select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst")).distinct(), "moved-links")
+    merged = connected_components(moved.select(F.col("to").alias("id")).distinct(), fewer)
+    return moved.join(merged.withColumnRenamed("id", "to"), "to").select("id", "component")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, bands: int = 40, rows: int = 8, block: int = 512) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every document.
@@ -157,8 +172,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = (places.join(leaders.filter("leader < last"), "bucket").filter("rep > leader")
             .select(F.col("leader").alias("src"), F.col("rep").alias("dst")).distinct())
     near = stored(near, "candidates")
-    ends = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
-    groups = connected_components(ends, near)
+    groups = _groups(near)
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_blocks"))
     members = (groups.join(sizes, "component").join(reps.drop("buckets"), groups["id"] == reps["rep"])
                .select("rep", "component", "n_blocks", "n_shingles", "bits",
@@ -171,8 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           F.greatest("block", "other").alias("high")).applyInPandas(
         lambda tile: _links_in_tile(tile, percent, bands * rows), "src long, dst long")
     links = stored(links, "links")
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    merged = connected_components(linked, links)
+    merged = _groups(links)
     final = reps.select("set_key", "rep").join(merged, reps["rep"] == merged["id"], "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id"))
     out = signed_docs.select("doc_id", "n_shingles", "set_key").join(final, "set_key", "left").select(
