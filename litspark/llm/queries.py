@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, pieces, substring_dedup,
-                          toxicity)
+                          suffix_dedup, toxicity)
 from litspark.llm.tables import read_table
 
 
@@ -68,3 +68,9 @@ def piece_ids(spark: SparkSession, table_dir: str, model_file: str | None = None
 def text_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, table_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once in the corpus."""
+    kept = suffix_dedup.drop_repeated_strings(read_table(spark, table_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
