@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, pieces, substring_dedup,
+from litspark.llm import (exact_dedup, fingerprints, html_text, line_dedup, mixing, near_dedup, pieces, substring_dedup,
                           suffix_dedup, toxicity)
 from litspark.llm.tables import read_table
 
@@ -74,3 +74,9 @@ def repeated_bytes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document without the strings of 200 bytes that occur more than once in the corpus."""
     kept = suffix_dedup.drop_repeated_strings(read_table(spark, table_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract_main_text(read_table(spark, table_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
