@@ -53,7 +53,10 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", s
 
 
 def score(docs: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of a toxic text; null and empty texts count as empty."""
-    scored = model.transform(docs.withColumn("_terms", terms(text_col)))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "score"]
-    return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+    """``docs`` with ``score``, the probability of a toxic text; null text counts as empty.
+
+    A column ``score`` of the documents is replaced; all other columns stay, whatever their names.
+    """
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("_row"), terms(text_col).alias("_terms"))
+    kept = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "score"]
+    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
