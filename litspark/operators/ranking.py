@@ -55,10 +55,14 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], group: Sequence[str]
     if not group:
         # Without groups the table has at most one row per slice: a proven bound.
         pieces = F.broadcast(pieces)
-    keys = [*group, "_slice"]
-    return (sliced.join(pieces.select(*keys, "_first", "_before"), keys)
+    pieces = pieces.select(*[F.col(g).alias(f"_group_{i}") for i, g in enumerate(group)],
+                           F.col("_slice").alias("_in"), "_first", "_before")
+    same = F.col("_slice") == F.col("_in")
+    for i, g in enumerate(group):
+        same &= F.col(g).eqNullSafe(F.col(f"_group_{i}"))
+    return (sliced.join(pieces, same)
             .withColumn(rank_col, (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast("int"))
-            .drop("_slice", "_row", "_first", "_before"))
+            .drop("_slice", "_row", "_first", "_before", "_in", *[f"_group_{i}" for i in range(len(group))]))
 
 
 def top_n(df: DataFrame, order: Sequence[Column | str], k: int | None,

@@ -4,25 +4,15 @@
   relative standard deviation;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) whose rank
   error is at most ``count / accuracy``;
-* heavy hitters: Misra-Gries summaries built per partition with at most
-  ``capacity`` counters each, then merged.  Merged summaries undercount any
-  item by at most ``N / (capacity + 1)`` (Agarwal et al., "Mergeable
-  Summaries", PODS 2012), so the estimate error is bounded by the summary size,
-  not by the data.
+* heavy hitters: Spark's ``approx_top_k``, a frequent-items sketch with at most
+  ``capacity`` counters, so the error is bounded by the sketch size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litspark.functions.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 HEAVY_HITTER_CAPACITY = 10000
@@ -41,36 +31,8 @@ def approx_quantiles_by(df: DataFrame, group: str, value: str, probs: dict[str,
     return out.select(group, *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(probs)])
 
 
-def _prune(counts: dict, capacity: int) -> dict:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and drop non-positive counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: c - cut for k, c in counts.items() if c > cut}
-
-
-def _summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for item, c in batch["item"].value_counts().items():
-                counts[item] = counts.get(item, 0) + int(c)
-            counts = _prune(counts, capacity)
-        yield pd.DataFrame({"item": list(counts.keys()), "n": list(counts.values())})
-    return summarise
-
-
 def heavy_hitters(items: DataFrame, column: str, k: int, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """``(column, approx_n)``: the ``k`` items with the largest estimated counts (non-NULL items).
-
-    Each partition keeps at most ``capacity`` counters; the partial summaries
-    (at most ``capacity`` rows per partition) are merged by a partially
-    aggregated sum and cut to the top ``k``.  Summed counters undercount an
-    item by at most ``N / (capacity + 1)`` in total.
-    """
-    dtype = items.schema[column].dataType.simpleString()
-    partial = (items.select(F.col(column).alias("item")).filter(F.col("item").isNotNull())
-               .mapInPandas(_summaries(capacity), f"item {dtype}, n long"))
-    merged = partial.groupBy("item").agg(F.sum("n").cast("double").alias("approx_n"))
-    return (merged.orderBy(F.desc("approx_n"), F.asc("item")).limit(k)
-            .select(F.col("item").alias(column), "approx_n"))
+    """``(column, approx_n)``: the ``k`` items with the largest estimated counts (non-NULL items)."""
+    top = items.filter(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(capacity)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").cast("double").alias("approx_n"))

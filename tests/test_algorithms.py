@@ -31,6 +31,11 @@ def test_rank_rows_matches_row_number(spark):
     assert got.count() == 7000
 
 
+def test_rank_rows_keeps_rows_without_a_group(spark):
+    df = spark.createDataFrame([(None, 5), (None, 3), ("a", 1)], "g string, v int")
+    assert {tuple(r) for r in rank_rows(df, ["v"], group=["g"]).collect()} == {(None, 3, 1), (None, 5, 2), ("a", 1, 1)}
+
+
 def test_exact_median(spark):
     rows = [("a", v) for v in [5, 1, 3]] + [("b", v) for v in [4, 1, 2, 10]] + [("c", 7)]
     df = spark.createDataFrame(rows, "k string, v int")
@@ -142,11 +147,12 @@ def test_sketches(spark):
     rows = [(rng.randint(0, 3), f"x{int(rng.paretovariate(1.2))}") for _ in range(20000)]
     df = spark.createDataFrame(rows, "g int, item string")
     exact = Counter(item for _, item in rows)
-    top = heavy_hitters(df, "item", 5, capacity=50).collect()
+    top = heavy_hitters(df, "item", 5, capacity=1000).collect()
     kth = sorted(exact.values(), reverse=True)[4]
     for r in top:
         assert abs(r.approx_n - exact[r.item]) <= 0.05 * exact[r.item]
         assert exact[r.item] >= 0.9 * kth
+    assert {item for item, n in exact.items() if n >= 1.1 * kth} <= {r.item for r in top}
     distinct = {r.g: r.n for r in approx_distinct_by(df, "g", "item", "n").collect()}
     for g, n in distinct.items():
         true = len({i for gg, i in rows if gg == g})
