@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from litspark.operators import search
 from litspark.operators.cooccurrence import pair_counts
 from litspark.operators.graph import coauthor_pagerank, connected_components
+from litspark.operators.communities import keyword_communities
 from litspark.operators.ranking import rank_rows
 from litspark.operators.series import running_top_k
 from litspark.operators.similarity import distinct_sets, similar_set_pairs
@@ -208,3 +209,12 @@ def test_keyword_suggestions_beat_popularity_on_held_out_articles(spark):
                .orderBy(F.desc("count"), "keyword").first()["keyword"])
     baseline = test.select("pmid", F.lit(popular).alias("keyword"))
     assert topics.precision_at_k(top1, truth) > topics.precision_at_k(baseline, truth)
+
+
+def test_keyword_communities_recover_planted_groups(spark):
+    rng = random.Random(4)
+    groups = [[f"{g}{k}" for k in range(8)] for g in "abc"]
+    rows = [(pmid, word) for pmid in range(240) for word in rng.sample(groups[pmid % 3], 3)]
+    rows += [(500, "a0"), (500, "b0"), (501, "b1"), (501, "c1"), (502, "alone")]
+    got = keyword_communities(spark.createDataFrame(rows, "pmid long, keyword string")).collect()
+    assert {r.keyword: r.community for r in got} == {w: g[0] for g in groups for w in g} | {"alone": "alone"}
