@@ -3,6 +3,7 @@
 from litspark.functions.articles import (
     MONTH_NUMBERS,
     REQUIRED_FIELDS,
+    affiliation_country,
     author_full_name,
     first_abstract_section,
     last_affiliation,
@@ -24,7 +25,8 @@ from litspark.functions.text import (
 )
 
 __all__ = [
-    "MONTH_NUMBERS", "REQUIRED_FIELDS", "TOKEN_SEPARATOR", "abstract_text", "article_text",
+    "MONTH_NUMBERS", "REQUIRED_FIELDS", "TOKEN_SEPARATOR", "abstract_text", "affiliation_country",
+    "article_text",
     "author_full_name", "code_point_length", "first_abstract_section", "keyword_key",
     "last_affiliation", "lower_keyword", "month_number", "name_key", "parse_pub_month", "pub_date_parts",
     "reject_reason", "tokens", "utc_date",

@@ -89,3 +89,17 @@ def reject_reason(prefix: str = "") -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
+def affiliation_country(affiliation: Column | str) -> Column:
+    """The country that an affiliation ends with: what follows its last comma, else NULL.
+
+    A trailing ``Electronic address:`` part and one final full stop are left out.
+    """
+    def trim(text):
+        return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+    place = F.substring_index(_col(affiliation), "Electronic address:", 1)
+    place = F.regexp_replace(trim(place), r"\.\z", "")
+    country = trim(F.substring_index(place, ",", -1))
+    return F.when(F.contains(place, F.lit(",")) & (country != ""), country)

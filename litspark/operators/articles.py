@@ -142,10 +142,11 @@ def keyword_occurrences(accepted_articles: DataFrame) -> DataFrame:
     return explode_keywords(accepted_articles, lower=False)
 
 
-def join_article_authors(articles: DataFrame, author_rows: DataFrame) -> DataFrame:
-    """Author rows with their article's title: an inner equi-join on ``pmid``.
+def join_article_authors(pub_info: DataFrame, author_rows: DataFrame) -> DataFrame:
+    """Author rows with their publication's title, country and month, matched by ``pmid``.
 
-    ``explode_authors`` already carries the title through the explode, which
-    needs no shuffle; this join is for author rows that arrive separately.
+    Titles never link the two, since articles may share one.
     """
-    return articles.select("pmid", "title").join(author_rows.drop("title"), "pmid")
+    return (author_rows.select("pmid", "author_pos", "author", "affiliation")
+            .join(pub_info.select("pmid", "title", "country", "month_label"), "pmid")
+            .select("pmid", "author_pos", "title", "author", "affiliation", "country", "month_label"))

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litspark.functions import reject_reason, utc_date
+from litspark.operators.articles import latest_first
+from litspark.session import materialize
+
+REVISED_FIELDS = ("search_date", "journal", "country", "title", "abstract_sections", "pub_date", "authors",
+                  "keyword_lists")
 
 
 def _n(cond) -> F.Column:
@@ -121,3 +126,24 @@ def search_fetch_audit(id_lists: DataFrame, citations: DataFrame) -> DataFrame:
         _n(is_listed & ~is_fetched).alias("n_missing"),
         _n(is_fetched & ~is_listed).alias("n_unlisted"),
     )
+
+
+def revision_log(citations: DataFrame) -> DataFrame:
+    """``(pmid, from_version, to_version, field, arrived_at)``: each field that a later version changed.
+
+    Versions are compared with the next lower one delivered.  Their numbers are read first, so only
+    articles that were revised at all have their records shuffled and compared.
+    """
+    by_version = Window.partitionBy("pmid").orderBy("version")
+    steps = materialize(citations.groupBy("pmid", "version").agg(F.min("fetched_at").alias("arrived_at"))
+                        .withColumn("from_version", F.lag("version").over(by_version))
+                        .filter("from_version IS NOT NULL"), "revisions")
+    pick = Window.partitionBy("pmid", "version").orderBy(*latest_first())
+    records = (citations.join(steps, "pmid", "left_semi").withColumn("_rn", F.row_number().over(pick))
+               .filter("_rn = 1").select("pmid", "version", *REVISED_FIELDS))
+    compared = records.withColumn("before", F.lag(F.struct(*REVISED_FIELDS)).over(by_version))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f).eqNullSafe(F.col("before")[f]), F.lit(f))
+                                        for f in REVISED_FIELDS]))
+    return (compared.filter("before IS NOT NULL").select("pmid", "version", F.explode(changed).alias("field"))
+            .join(steps, ["pmid", "version"])
+            .select("pmid", "from_version", F.col("version").alias("to_version"), "field", "arrived_at"))

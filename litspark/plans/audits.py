@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from litspark.operators import articles as ops
 from litspark.operators import delivery
 from litspark.plans.corpus import Corpus
-from litspark.plans.sql_common import articles_sql
+from litspark.plans.sql_common import TIE_BREAKERS_SQL, articles_sql
 from litspark.sources.tables import read_citations, read_id_lists
 
 
@@ -134,3 +134,21 @@ DUPLICATE_TITLES_SQL = articles_sql("""
 SELECT title, count(DISTINCT pmid) AS n_pmids, min(pmid) AS min_pmid, max(pmid) AS max_pmid
 FROM current WHERE title IS NOT NULL AND title <> ''
 GROUP BY title HAVING count(DISTINCT pmid) >= 2""", "current")
+
+
+def article_revision_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each later version of an article changed, field by field, and when the change arrived."""
+    return delivery.revision_log(read_citations(spark, table_dir))
+
+
+ARTICLE_REVISION_LOG_SQL = ("""
+WITH versions AS (
+  SELECT *, lag(version) OVER (PARTITION BY pmid ORDER BY version) AS from_version FROM (
+    SELECT *, min(fetched_at) OVER (PARTITION BY pmid, version) AS arrived_at, row_number() OVER (
+      PARTITION BY pmid, version ORDER BY fetched_at DESC, request_id, """ + TIE_BREAKERS_SQL + """) AS rn
+    FROM citations) WHERE rn = 1)
+""" + "UNION ALL".join(f"""
+SELECT b.pmid, b.from_version, b.version AS to_version, '{field}' AS field, b.arrived_at
+FROM versions b JOIN versions a ON a.pmid = b.pmid AND a.version = b.from_version
+WHERE a.{field} IS DISTINCT FROM b.{field}
+""" for field in delivery.REVISED_FIELDS))

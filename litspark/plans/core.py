@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from litspark.functions import parse_pub_month as pub_month_parts
 from litspark.operators import articles as ops
 from litspark.operators import reports
-from litspark.operators.windows import filter_date_window as window_filter
+from litspark.operators.windows import latest_in_window
 from litspark.plans.corpus import Corpus
 from litspark.plans.sql_common import articles_sql
+from litspark.sources.tables import read_citations
 
 # ---------------------------------------------------------------- current records
 
@@ -97,8 +98,7 @@ EXPLODE_KEYWORDS_SQL = articles_sql("SELECT * FROM keywords", "keywords")
 def filter_date_window(spark: SparkSession, table_dir: str, end: str | dt.date = "2021-03-07",
                        days: int = 7, start: str | dt.date | None = None) -> DataFrame:
     """``(pmid, search_date)`` of current articles inside the window, both ends included."""
-    current = Corpus(spark, table_dir).current
-    return window_filter(current, end, days, start).select("pmid", "search_date")
+    return latest_in_window(read_citations(spark, table_dir), end, days, start).select("pmid", "search_date")
 
 
 FILTER_DATE_WINDOW_SQL = articles_sql(
@@ -109,8 +109,8 @@ FILTER_DATE_WINDOW_SQL = articles_sql(
 def batch_month_counts(spark: SparkSession, table_dir: str,
                        end: str | dt.date = "2021-03-07") -> DataFrame:
     """``(pub_month, n)`` of one weekly batch of accepted articles (NULL months not counted)."""
-    batch = window_filter(Corpus(spark, table_dir).accepted, end, 7)
-    return reports.month_value_counts(ops.build_pub_info(batch))
+    batch = latest_in_window(read_citations(spark, table_dir), end, 7, with_reason=True)
+    return reports.month_value_counts(ops.build_pub_info(ops.accepted(batch)))
 
 
 BATCH_MONTH_COUNTS_SQL = articles_sql("""
@@ -118,6 +118,21 @@ SELECT p.pub_month, count(*) AS n FROM pub_info p JOIN accepted a USING (pmid)
 WHERE a.search_date BETWEEN DATE '2021-02-28' AND DATE '2021-03-07' AND p.pub_month IS NOT NULL
 GROUP BY p.pub_month""", "pub_info")
 
+
+def join_article_authors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Author rows with their article's title, country and month.
+
+    Country and month ride through the explode, so one scan serves and nothing is joined;
+    ``operators.articles.join_article_authors`` does the same for tables stored apart.
+    """
+    rows = ops.explode_authors(Corpus(spark, table_dir).accepted_with_month, carry=("country", "month_label"))
+    return rows.select("pmid", "author_pos", "title", "author", "affiliation", "country", "month_label")
+
+
+JOIN_ARTICLE_AUTHORS_SQL = articles_sql("""
+SELECT a.pmid, a.author_pos, p.title, a.author, a.affiliation, p.country, p.month_label
+FROM authors a JOIN pub_info p USING (pmid)""", "authors", "pub_info")
+
 # ---------------------------------------------------------------- standing reports
 
 

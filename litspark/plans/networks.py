@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.functions import keyword_key, name_key
+from litspark.functions import affiliation_country, keyword_key, name_key
 from litspark.operators import articles as ops
 from litspark.operators.cooccurrence import pair_counts
 from litspark.operators.reports import named_authors
 from litspark.operators.variants import variant_groups
 from litspark.plans.corpus import Corpus
 from litspark.plans.sql_common import articles_sql
+from litspark.session import materialize
 
 
 def _slices(spark: SparkSession) -> int:
@@ -46,6 +47,35 @@ JOIN (SELECT DISTINCT pmid, keyword FROM keywords WHERE keyword IS NOT NULL AND
 GROUP BY ALL HAVING count(*) >= 2""", "keywords")
 
 
+def author_country_collaboration(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(country_a, country_b, n_articles, share)``: articles on which authors from two countries met.
+
+    Countries come from the affiliations; ``share`` is relative to the articles with two or more.
+    """
+    places = F.flatten(F.transform("authors", lambda a: F.coalesce(a["affiliations"], F.array())))
+    countries = (Corpus(spark, table_dir).accepted.select("pmid", F.explode(places).alias("place"))
+                 .select("pmid", affiliation_country("place").alias("country")).filter("country IS NOT NULL").distinct())
+    countries = materialize(countries, "article-countries")
+    several = countries.groupBy("pmid").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    pairs = pair_counts(countries, "country", 1, ("country_a", "country_b"), _slices(spark))
+    return pairs.withColumn("share", F.col("n_articles") / several.agg(F.count(F.lit(1))).scalar())
+
+
+AUTHOR_COUNTRY_COLLABORATION_SQL = articles_sql("""
+SELECT a.country AS country_a, b.country AS country_b, count(*) AS n_articles,
+  count(*) / (SELECT count(*) FROM (SELECT pmid FROM places GROUP BY pmid HAVING count(*) > 1)) AS share
+FROM places a JOIN places b ON a.pmid = b.pmid AND a.country < b.country
+GROUP BY ALL""", "accepted", ctes=("""entries AS (
+  SELECT pmid, unnest(authors) AS entry FROM accepted)""", """affiliations AS (
+  SELECT pmid, regexp_replace(regexp_replace(split_part(place, 'Electronic address:', 1),
+    '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '\\.$', '') AS place
+  FROM (SELECT pmid, unnest(entry.affiliations) AS place FROM entries))""", """places AS (
+  SELECT DISTINCT pmid, country FROM (
+    SELECT pmid, regexp_replace(split_part(place, ',', -1), '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS country
+    FROM affiliations WHERE contains(place, ','))
+  WHERE country <> '')"""))
+
+
 def author_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
     """Name keys (accents, case and spacing removed) with two or more raw spellings."""
     rows = named_authors(Corpus(spark, table_dir).authors)
