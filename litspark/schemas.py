@@ -61,6 +61,15 @@ REJECT = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# Malformed records of landed XML files.
+QUARANTINE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("record_no", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 DASHBOARD = T.StructType([
     T.StructField("panel", T.StringType()),
     T.StructField("rank", T.IntegerType()),
