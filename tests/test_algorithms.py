@@ -218,3 +218,12 @@ def test_keyword_communities_recover_planted_groups(spark):
     rows += [(500, "a0"), (500, "b0"), (501, "b1"), (501, "c1"), (502, "alone")]
     got = keyword_communities(spark.createDataFrame(rows, "pmid long, keyword string")).collect()
     assert {r.keyword: r.community for r in got} == {w: g[0] for g in groups for w in g} | {"alone": "alone"}
+
+
+def test_held_out_suggestions_beat_frequent_keywords(spark, data_root):
+    from litspark.plans.models import keyword_suggestion_holdout
+
+    rows = keyword_suggestion_holdout(spark, f"{data_root}/sf0.01").collect()
+    assert rows and all(r.pmid % 5 == 0 for r in rows)
+    assert len({(r.pmid, r.keyword) for r in rows}) == len(rows) == 3 * len({r.pmid for r in rows})
+    assert sum(r.hit for r in rows) >= 2 * sum(r.baseline_hit for r in rows)
