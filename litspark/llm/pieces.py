@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -42,7 +43,12 @@ class Vocabulary:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.byte_ids = {int(model.id_to_piece(i)[3:-1], 16): i for i in every if model.is_byte(i)}
-        self.longest = max(map(len, self.ids))
+        #: By its last three characters, the lengths that a piece ending in them can have.
+        self.lengths = defaultdict(set)
+        for piece in self.ids:
+            if len(piece) > 2:
+                self.lengths[piece[-3:]].add(len(piece))
+        self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in self.lengths.items()}
         if len(self.byte_ids) < 256 or any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids):
             raise ValueError("the model needs byte pieces, and marks at the start of pieces only")
 
@@ -66,7 +72,9 @@ class Encoder:
         if known is None:
             if len(self.stable) > MEMORY:
                 self.stable.clear()
-            scores, parts = self.vocabulary.scores, list(left + right)
+            scores = self.vocabulary.scores
+            # Two pieces that make up a third never stay apart.
+            parts = [] if left and left + right in scores else list(left + right)
             while len(parts) > 1:
                 best, at = max((scores.get(parts[k] + parts[k + 1], -np.inf), -k) for k in range(len(parts) - 1))
                 if best == -np.inf:
@@ -77,17 +85,23 @@ class Encoder:
 
     def encode(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word as 32-bit integers; ``words`` are sorted."""
-        ids, byte_ids, longest = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.longest
+        ids, byte_ids, lengths = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.lengths
+        stable = self.stable
         last, before = [""], ""
         for word in words:
             shared = len(os.path.commonprefix([word, before]))
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (piece in ids or start == end - 1) and self._is_stable(last[start], piece):
-                        last.append(piece)
-                        break
+                for length in lengths.get(word[max(0, end - 3):end], (2, 1)):
+                    if length > end:
+                        continue
+                    piece = word[end - length:end]
+                    if piece in ids or length == 1:
+                        left = last[end - length]
+                        known = stable.get((left, piece))
+                        if known or known is None and self._is_stable(left, piece):
+                            last.append(piece)
+                            break
             before, end, out = word, len(word), []
             while end:
                 piece = last[end]
@@ -124,8 +138,10 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
 
 
 def _decode(batches: Iterator[pa.RecordBatch], spellings: list[bytes]) -> Iterator[pa.RecordBatch]:
+    table = pa.array(spellings, pa.large_binary())
     for batch in batches:
-        texts = [b"".join(map(spellings.__getitem__, ids.values.to_pylist())) if ids.is_valid else b""
+        # The bytes of the looked-up pieces lie one after the other: together they are the text.
+        texts = [table.take(ids.values).buffers()[2].to_pybytes() if ids.is_valid and len(ids) else b""
                  for ids in batch.column(batch.num_columns - 1)]
         texts = pa.array([x[x[:1] == b" ":].decode(errors="replace") for x in texts], pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
