@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from litspark.operators import search
 from litspark.operators.cooccurrence import pair_counts
 from litspark.operators.graph import coauthor_pagerank, connected_components
-from litspark.operators.communities import keyword_communities
+from litspark.operators.communities import disambiguate_authors, keyword_communities
 from litspark.operators.ranking import rank_rows
 from litspark.operators.series import running_top_k
 from litspark.operators.similarity import distinct_sets, similar_set_pairs
@@ -220,6 +220,32 @@ def test_keyword_communities_recover_planted_groups(spark):
     assert {r.keyword: r.community for r in got} == {w: g[0] for g in groups for w in g} | {"alone": "alone"}
 
 
+def test_people_are_told_apart_by_weighted_evidence(spark):
+    # Made-up authors: one name at two places, and one whose articles share only a keyword that all have.
+    rows = [(pmid, 0, "J. Doe", "Lab A" if pmid < 4 else "Lab B") for pmid in range(1, 7)]
+    rows += [(7, 0, "A. Poe", None), (8, 0, "A. Poe", None), (9, 0, "Solo", None), (9, 1, None, "Lab A")]
+    authors = spark.createDataFrame(rows, "pmid long, author_pos int, author string, affiliation string")
+    keywords = spark.createDataFrame([(pmid, "common") for pmid in range(1, 9)] + [(9, None)], "pmid long, keyword string")
+    got = {r.pmid: (r.person_id, r.person_articles) for r in disambiguate_authors(authors, keywords).collect()}
+    assert got == {1: ("J. Doe#1.0", 3), 2: ("J. Doe#1.0", 3), 3: ("J. Doe#1.0", 3), 4: ("J. Doe#4.0", 3),
+                   5: ("J. Doe#4.0", 3), 6: ("J. Doe#4.0", 3), 7: ("A. Poe#7.0", 2), 8: ("A. Poe#7.0", 2),
+                   9: ("Solo#9.0", 1)}
+
+
+def test_people_found_from_initials_match_full_names(spark, small_dir):
+    from litspark.plans.models import author_disambiguation_truth
+
+    rows = author_disambiguation_truth(spark, small_dir).collect()
+    people = {}
+    assert all(people.setdefault(r.person, r.short_name) == r.short_name for r in rows)
+
+    def pairs(*keys):
+        return sum(n * (n - 1) / 2 for n in Counter(tuple(r[k] for k in keys) for r in rows).values())
+
+    right = pairs("short_name", "author", "person")
+    assert right >= 0.7 * pairs("short_name", "person") and right >= 0.7 * pairs("short_name", "author")
+
+
 def test_held_out_suggestions_beat_frequent_keywords(spark, data_root):
     from litspark.plans.models import keyword_suggestion_holdout
 
