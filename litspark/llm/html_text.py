@@ -1,7 +1,8 @@
 """Main text of web pages: site templates are found by repetition and deleted.
 
-Every element outside the article is hashed with all it contains.  Spark counts on how many pages
-of its host each hash occurs, and elements that recur there are part of the site's template.  What
+Every element outside the article is hashed with all it contains.  Spark counts on how many different
+pages of its host each hash occurs, and elements that a good share of them have are part of the site's
+template.  Pages with the same text count once, so copies of an article do not make it a template.  What
 is a menu, form, advert, notice or comment by its tag or name goes as well, so a host with few
 pages is cleaned too.
 """
@@ -119,17 +120,19 @@ def parse(source: str) -> Page:
 
 
 def _template_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(page_id, key)`` of the elements and blocks of a page that may belong to a template."""
+    """Elements and blocks of each page that may belong to a template, and a hash of the page's text."""
     for batch in batches:
-        ids, keys = [], []
+        ids, contents, keys = [], [], []
         for page_id, source in zip(batch.column(0).to_pylist(), batch.column(1)):
             page = parse(source.as_py() or "")
             found = {e.key for e in page.elements if not e.main and not e.holds_main}
             found |= {key for _, around, key in page.blocks if not (around and around[-1].main)}
             ids.append(page_id)
+            contents.append(_key("\n".join(text for text, around, _ in page.blocks
+                                           if not (around and around[-1].hidden) or around[-1].main)))
             keys.append(sorted(found))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column(2), pa.array(keys, pa.list_(pa.int64()))],
-                                         ["page_id", "host", "keys"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column(2), pa.array(contents, pa.int64()),
+                                          pa.array(keys, pa.list_(pa.int64()))], ["page_id", "host", "content", "keys"])
 
 
 def main_text(source: str, template: set[int]) -> str:
@@ -153,19 +156,26 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      min_pages: int = 10) -> DataFrame:
-    """``(id, url, text)`` for every page; an element on ``min_pages`` pages of a host is template.
+                      min_pages: int = 10, min_share: float = 0.3) -> DataFrame:
+    """``(id, url, text)`` for every page, without the template of its host.
 
+    An element is template if at least ``min_pages`` different pages of the host have it, and these are at
+    least ``min_share`` of the host's different pages.  Pages with the same text, menus and the like aside,
+    are one page here.
     Nothing inside a marked article counts as template, so copies of an article survive.  White space inside
     a block becomes one space and blocks are joined by an empty line.  A null or empty page gives an empty
     text; pages without a url count as one host.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z]+://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(known_id(id_col).alias("_page"), F.col(html_col), host.alias("host"))
-    seen = stored(rows.mapInArrow(_template_keys, "page_id long, host string, keys array<long>"), "page-elements")
-    seen = seen.select("page_id", F.explode("keys").alias("key"), F.xxhash64("host", "key").alias("place"))
-    recurring = seen.groupBy("place").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
-    template = seen.join(recurring, "place").groupBy("page_id").agg(F.collect_set("key").alias("template"))
+    seen = stored(rows.mapInArrow(_template_keys, "page_id long, host string, content long, keys array<long>"),
+                  "page-elements").withColumn("host", F.xxhash64("host"))
+    hosts = seen.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    seen = seen.select("page_id", "host", "content", F.explode("keys").alias("key"))
+    recurring = (seen.select("host", "key", "content").distinct()
+                 .groupBy("host", "key").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
+                 .join(hosts, "host").filter(F.col("pages") >= min_share * F.col("all_pages")).select("host", "key"))
+    template = seen.join(recurring, ["host", "key"]).groupBy("page_id").agg(F.collect_set("key").alias("template"))
     return (pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"),
                          known_id(id_col).alias("_page"))
             .join(template, F.col("_page") == F.col("page_id"), "left").select("_id", "_url", "_html", "template")

@@ -156,6 +156,18 @@ def test_templates_go_and_articles_stay(spark):
                    | {40: "", 41: "", 42: "plain text"})
 
 
+def test_copies_and_common_headings_are_no_template(spark):
+    # Made-up pages without a marked article: one text in 15 copies, and a heading on 12 of 60 different pages.
+    banner = "<div><p>Welcome to our site</p></div>"
+    pages = [(k, "http://h.example/a", f"{banner}<div><h1>Copied</h1><p>Same text</div>") for k in range(15)]
+    pages += [(100 + k, "http://h.example/b", f"{banner}<div>{'<h2>Method</h2>' * (k < 12)}<p>Text {k}</div>") for k in range(60)]
+    pages += [(200 + k, "http://copies.example/", "<div><p>Only text</div>") for k in range(12)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == ({k: "Copied\n\nSame text" for k in range(15)} | {200 + k: "Only text" for k in range(12)}
+                   | {100 + k: "Method\n\n" * (k < 12) + f"Text {k}" for k in range(60)})
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand for insults.
     rng = random.Random(1)
