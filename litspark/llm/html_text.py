@@ -33,6 +33,10 @@ _ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsored", "subscribe"}
+#: Asides that hold articles of their own, which are never the page's main one.
+_OTHERS = {"aside", "comment", "comments", "disqus", "related"}
+#: Such a word in a name tells what the element has inside: ``has-sidebar``, ``no-comments``.
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z0-9]+")
 #: Elements that only mark up words inside a block.
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -49,6 +53,8 @@ class Element:
     start: int
     hidden: bool
     main: bool
+    aside: bool = False
+    others: bool = False
     holds_main: bool = False
     key: int | None = None
 
@@ -104,11 +110,14 @@ def parse(source: str) -> Page:
             if depth is not None:
                 close(depth, at)
             continue
-        names = {word for m in _NAMES.finditer(tag[3]) for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = {word for m in _NAMES.finditer(tag[3])
+                 for word in re.split(r"[^a-z0-9]+", _LAYOUT.sub("", (m[1] or m[2] or m[3] or "").lower()))}
         outer = stack[-1] if stack else None
         main = bool(outer and outer.main) or name in ("article", "main")
-        element = Element(name, tag.start(), main=main, hidden=bool(outer and outer.hidden) or name in _ASIDE or (
-            name == "header" and not main) or (name not in ("html", "body", "article", "main") and bool(names & _ASIDE_NAMES)))
+        aside = name in _ASIDE or (name == "header" and not main) or (
+            name not in ("html", "body", "article", "main") and bool(names & _ASIDE_NAMES))
+        element = Element(name, tag.start(), main=main, hidden=bool(outer and outer.hidden) or aside, aside=aside,
+                          others=aside and bool((names | {name}) & _OTHERS))
         if main and not (outer and outer.main):
             for around in stack:
                 around.holds_main = True
@@ -138,13 +147,27 @@ def _template_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def main_text(source: str, template: set[int]) -> str:
     """The text blocks left after deleting the template and everything that is no article text.
 
-    A page that marks its article (``article``, ``main``) is reduced to it.
+    A page that marks its article (``article``, ``main``) is reduced to it.  A form or layout element around
+    the article does not hide it: ``main`` always counts, and where every ``article`` lies in some aside, those
+    in the fewest do if they are longer than the text outside.  Articles among comments or in an ``aside`` never do.
     """
-    blocks = [(text, bool(around and around[-1].main)) for text, around, key in parse(source).blocks
-              if not (around and around[-1].hidden)
-              and ((around and around[-1].main) or not (key in template or any(e.key in template for e in around)))]
-    marked = any(main for _, main in blocks)
-    return "\n\n".join(text for text, main in blocks if main or not marked)
+    plain, marked, wrapped = [], [], {}
+    for text, around, key in parse(source).blocks:
+        at = next((k for k, element in enumerate(around) if element.main), None)
+        if at is None:
+            if not (around and around[-1].hidden) and not (key in template or any(e.key in template for e in around)):
+                plain.append(text)
+        elif not any(e.aside for e in around[at:]) and not any(e.others for e in around[:at]):
+            wrappers = tuple(e.start for e in around[:at] if e.aside and e.tag != "form")
+            if wrappers and not any(e.tag == "main" for e in around[at:]):
+                wrapped.setdefault(wrappers, []).append(text)
+            else:
+                marked.append(text)
+    if not marked and wrapped:
+        nearest = min(wrapped.items(), key=lambda item: (len(item[0]), -sum(map(len, item[1]))))[1]
+        if sum(map(len, nearest)) > sum(map(len, plain)):
+            marked = nearest
+    return "\n\n".join(marked or plain)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -168,6 +168,21 @@ def test_copies_and_common_headings_are_no_template(spark):
                    | {100 + k: "Method\n\n" * (k < 12) + f"Text {k}" for k in range(60)})
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<form id='aspnetForm'><p>Top</p><article>Main text</article><div class='comments'><article>me too</article></div></form>",
+     "Main text"),
+    ("<div class='layout has-sidebar'><article>Main text</article><aside><article>Other</article></aside></div>", "Main text"),
+    ("<p>Skip</p><div class='content-sidebar-wrap'><article>Main text</article><div class='promo'><article>A longer "
+     "promoted text</article></div></div>", "Main text"),
+    ("<div id='search-page'><main><p>Main text</main></div>", "Main text"),
+    ("<p>Text</p><div class='comments'><article>A comment longer than it</article></div>", "Text"),
+    ("<p>A text of some length</p><div class='sidebar'><article>Teaser</article></div>", "A text of some length"),
+    ("<aside><article>Other</article></aside>", "")])
+def test_wrappers_do_not_hide_the_main_article(page, text):
+    # Made-up pages.
+    assert html_text.main_text(page, set()) == text
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand for insults.
     rng = random.Random(1)
