@@ -45,9 +45,13 @@ def _share(nodes: DataFrame, parents: list[str]) -> DataFrame:
             .drop("ratio", "used", "weight_left", "full", "rest", "open"))
 
 
-def _weight(column: str, weights: dict[str, float]) -> Column:
-    out = F.lit(float(weights.get("*", 1.0)))
-    for name, weight in weights.items():
+def _weight(column: str, weights: dict[str, float], parents: list[str]) -> Column:
+    named = {name: weight for name, weight in weights.items() if name != "*"}
+    out = F.lit(1.0)
+    if "*" in weights:
+        others = F.sum(F.when(F.col(column).isin(list(named)), 0).otherwise(1)).over(Window.partitionBy(*parents))
+        out = F.lit(float(weights["*"])) / others
+    for name, weight in named.items():
         out = F.when(F.col(column) == name, float(weight)).otherwise(out)
     return out
 
@@ -57,7 +61,7 @@ def plan_mix(docs: DataFrame, levels: list[tuple[str, dict[str, float]]], total_
     """``(id, level_0.., n_tokens, copies)``: how often each document appears in the mix.
 
     ``levels`` gives, from the root down, a SQL expression and the weights of its values; ``"*"`` is the
-    weight of all others (1 by default), and null counts as the value ``"none"``.  Tokens are
+    weight that all others share evenly (without it each has 1), and null counts as the value ``"none"``.  Tokens are
     words.  ``total_tokens`` defaults to what the documents hold.  Documents without words take part
     in whole epochs only.  Rows that repeat an id each count.
     """
@@ -78,7 +82,7 @@ def plan_mix(docs: DataFrame, levels: list[tuple[str, dict[str, float]]], total_
     for name, (_, weights) in zip(names, levels):
         keys = [*path[1:], name]
         nodes = (leaves.groupBy(*keys).agg(capacity).withColumn("root", F.lit(0))
-                 .join(parents, path).withColumn("weight", _weight(name, weights)))
+                 .join(parents, path).withColumn("weight", _weight(name, weights, path)))
         path.append(name)
         parents = _share(nodes, path[:-1]).select(*path, F.col("budget").alias("parent_budget"))
     budgets = parents.join(leaves, names).select(

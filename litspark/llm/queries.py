@@ -44,8 +44,9 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 #: Weights of the mix, from the root down: large crawl against chosen sources, languages, sources alike.
+#: Documents of an unknown or any other language share a fiftieth of what the named languages get.
 MIX = [("if(source = 'src0', 'crawl', 'chosen')", {"crawl": 0.3, "chosen": 0.7}),
-       ("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}),
+       ("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15, "*": 0.02}),
        ("source", {})]
 
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from litspark.llm import (exact_dedup, fingerprints, html_text, line_dedup, mixing, near_dedup, pieces, substring_dedup,
-                          suffix_dedup, toxicity)
+from litspark.llm import (exact_dedup, fingerprints, html_text, line_dedup, mixing, near_dedup, pieces, queries,
+                          substring_dedup, suffix_dedup, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, keep_id string, bucket string"
 WHITE = " \t\n\x0b\x0c\r"
@@ -132,6 +132,16 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     assert mixing.draw_mix(docs, plan).count() == 400
 
 
+def test_other_languages_take_a_small_part_of_the_mix(spark):
+    langs = {"en": 330, "de": 90, "es": 90, "fr": 90, None: 100, "it": 50, "pl": 50}
+    docs = spark.createDataFrame([(k, "w " * 10, lang, "src1") for k, lang in enumerate(
+        lang for lang, n in langs.items() for _ in range(n))], "doc_id long, text string, lang string, source string")
+    plan = mixing.plan_mix(docs, queries.MIX).collect()
+    named = [r for r in plan if r.level_1 in ("en", "de", "es", "fr")]
+    assert len(named) == 600 and all(r.copies >= 1 for r in named)
+    assert 0 < sum(r.copies for r in plan) - sum(r.copies for r in named) <= 0.02 * sum(r.copies for r in plan)
+
+
 def test_pieces_equal_the_library_and_round_trip(docs, rows):
     import os
 
