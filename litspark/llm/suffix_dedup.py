@@ -1,12 +1,12 @@
-"""Byte strings that repeat anywhere in a corpus, from sorted samples of its suffixes.
+"""Byte strings that repeat anywhere in a corpus, from anchors that their content chooses.
 
-Sorting every suffix of a corpus takes at least eight bytes of disk for each byte of text.  Here only
-sampled suffixes are sorted, and what repeats between samples is induced from them:
+Sorting every suffix of a corpus takes at least eight bytes of disk for each byte of text.  Here no suffix
+is sorted: short pieces of the text are grouped by hash, and what repeats around them is compared:
 
 1. In each string of ``length`` bytes the piece of ``length // 4`` bytes with the smallest hash is its
    anchor.  Equal strings have the same anchor at the same place, so a repeat shows as a repeated
    anchor.  Consecutive strings with one anchor form a run, about a hundredth as many as bytes.
-2. Runs are sorted by anchor through Spark's external sort.  Where all runs of an anchor have the same
+2. Runs are grouped by the 64-bit hash of their anchor.  Where all runs of an anchor have the same
    surroundings, every string in them repeats.
 3. For the others, each distinct surrounding is fetched once, and its strings are compared with
    those of the same anchor.  Anchors with very many surroundings are compared in blocks, and across
