@@ -19,9 +19,14 @@ _KEY = ["digest", "verifier"]
 
 
 def _merge(runs: DataFrame, keep: str) -> DataFrame:
-    """Merge the entries of equal run numbers: one row per run and digest, in digest order."""
+    """Merge the entries of equal run numbers: one row per run and digest, in digest order.
+
+    The id travels in a struct, which Spark aggregates only over sorted rows, never in a hash table.
+    """
     pick = F.min if keep == "smallest" else F.max
-    return runs.groupBy("run", *_KEY).agg(pick("keep_id").alias("keep_id"), F.sum("n").alias("n"))
+    entry = F.when(F.col("keep_id").isNotNull(), F.struct("keep_id"))
+    return (runs.groupBy("run", *_KEY).agg(pick(entry).alias("entry"), F.sum("n").alias("n"))
+            .select("run", *_KEY, "entry.keep_id", "n"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",

@@ -51,6 +51,12 @@ def test_exact_duplicates_keep_one_id_per_text(docs, rows):
     assert exact_dedup.drop_exact_duplicates(docs).count() == len(groups)
 
 
+def test_digest_runs_are_merged_in_order(docs):
+    plan = exact_dedup.exact_duplicates(docs)._jdf.queryExecution().sparkPlan().toString()
+    merges = [line for line in plan.splitlines() if "Aggregate(" in line and "sum(" in line]
+    assert merges and all("SortAggregate(" in line for line in merges)
+
+
 def test_lines_stay_in_the_first_document(docs, rows):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     key = lambda line: line.strip(WHITE).translate(lower)
