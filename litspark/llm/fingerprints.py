@@ -48,20 +48,36 @@ def likeness(a: Column, b: Column) -> Column:
     return _with(shared, lambda n: n / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)) - n))
 
 
+def _quantiles(rows: DataFrame, parts: int) -> list[int]:
+    """Ascending ids that cut the rows into about equal parts."""
+    if parts < 2:
+        return []
+    shares = ",".join(f"{k / parts:.9f}D" for k in range(1, parts))
+    found = rows.agg(F.expr(f"percentile_approx(doc_id, array({shares}), {max(10_000, 10 * parts)})")).first()[0]
+    return sorted(set(found))
+
+
+def _place(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    known = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(known, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               rows_per_range: int = 512) -> tuple[DataFrame, Window]:
     """``(doc_id, text, next_text, guest)`` by ascending id, the last row followed by the first.
 
-    Ids are cut into ranges of equal width, at most 100,000.  Every range gets the first row of
+    Ids are cut at their quantiles into ranges of about as many rows, at most 100,000.  Every range gets the first row of
     the range after it as a ``guest``, so neighbours meet without a global sort and texts move once.
     Also returns the window within which rows are neighbours.
     """
     rows = docs.select(known_id(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    ranges = min(max(n // rows_per_range, 1), 100_000)
-    width = min(((high or 0) - (low or 0)) // ranges + 1, 2**63 - 1)
-    rows = rows.withColumn("range", F.expr(f"floor(doc_id / {width}D)") if width > 2**53 else F.expr(
-        f"doc_id div {width}L"))
+    ranges = min(max(rows.count() // rows_per_range, 1), 100_000)
+    rows = rows.withColumn("range", _place(F.col("doc_id"), _quantiles(rows, ranges)))
     heads = rows.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
     everywhere = Window.orderBy("range")
     heads = heads.select("doc_id", F.coalesce(F.lag("range").over(everywhere), F.max("range").over(

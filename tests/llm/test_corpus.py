@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,6 +128,15 @@ def test_edited_copies_are_nearer_than_neighbours(docs, rows):
     assert sum(r.near_edited > 0.2 for r in long) > 0.8 * len(long)
 
 
+def test_far_off_ids_leave_the_ranges_even(spark):
+    ids = [None, *range(0, 4000, 2), 2**62]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    rows = fingerprints.with_next(docs, rows_per_range=50)[0].filter(~F.col("guest")).collect()
+    sizes = Counter(r.range for r in rows)
+    assert len(sizes) > 30 and max(sizes.values()) <= 100
+    assert {r.text: r.next_text for r in rows} == {f"text {a}": f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1])}
+
+
 def test_mix_moves_shortages_to_siblings_first(spark):
     rows = [(k, "w " * 10, group, source) for k, (group, source) in enumerate(
         [("a", "small")] * 10 + [("a", "big")] * 400 + [("b", "only")] * 400)]
