@@ -61,7 +61,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = (exact_duplicates(docs, id_col, text_col, keep).filter(~F.col("kept"))
-               .select(F.col(id_col).alias("_dropped")).distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each text, with all its columns: that of the id which stays.
+
+    Rows are told apart by id and text, so rows that share an id, or have none, do not fall with each other.
+    """
+    decided = exact_duplicates(docs, id_col, text_col, keep).groupBy(
+        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    marked = stored(decided.filter("not _kept or _rows > 1"), "exact-copies")
+    rows = docs.withColumn("_text_sha256", F.sha2(whole_text(text_col), 256))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha256"))
+    repeats = rows.join(marked.filter("_kept"), same, "left_semi").dropDuplicates([id_col, "_text_sha256"])
+    return rows.join(marked, same, "left_anti").unionByName(repeats).drop("_text_sha256")

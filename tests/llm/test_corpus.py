@@ -52,6 +52,14 @@ def test_exact_duplicates_keep_one_id_per_text(docs, rows):
     assert exact_dedup.drop_exact_duplicates(docs).count() == len(groups)
 
 
+def test_copies_fall_by_row_and_not_by_id(spark):
+    rows = [(None, "copied"), (1, "copied"), (None, "unique"), (None, "own"), (5, "a"), (5, "b"), (2, "b"), (7, "r"), (7, "r"),
+            (8, None), (8, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text or "") for r in kept) == Counter(
+        [(1, "copied"), (None, "unique"), (None, "own"), (5, "a"), (2, "b"), (7, "r"), (8, "")])
+
+
 def test_digest_runs_are_merged_in_order(docs):
     plan = exact_dedup.exact_duplicates(docs)._jdf.queryExecution().sparkPlan().toString()
     merges = [line for line in plan.splitlines() if "Aggregate(" in line and "sum(" in line]
