@@ -25,11 +25,12 @@ def _as_col(c: Column | str) -> Column:
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
-              rank_col: str = "rank", num_slices: int | None = None) -> DataFrame:
+              rank_col: str = "rank", num_slices: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add a 1-based ``rank_col``: row number within ``group`` in ``order``.
 
     ``order`` should make rows unique within a group; rows tied on every key
     get consecutive numbers in an arbitrary order, as with ``row_number``.
+    Groups of over two billion rows need ``rank_type="long"``.
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,7 +62,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], group: Sequence[str]
     for i, g in enumerate(group):
         same &= F.col(g).eqNullSafe(F.col(f"_group_{i}"))
     return (sliced.join(pieces, same)
-            .withColumn(rank_col, (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast("int"))
+            .withColumn(rank_col, (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast(rank_type))
             .drop("_slice", "_row", "_first", "_before", "_in", *[f"_group_{i}" for i in range(len(group))]))
 
 
