@@ -58,14 +58,18 @@ class Texts:
 
     def prefix_hashes(self, data: np.ndarray | None = None) -> np.ndarray:
         """Running sums from which :func:`span_hashes` takes the hash of any byte span."""
-        data = self.data if data is None else data
-        out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power_table(1, len(data)), out=out[1:])
-        return out
+        return running_hashes(_BYTE_VALUES[self.data if data is None else data])
+
+
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`span_hashes` takes the hash of any span of the values."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(1, len(values)), out=out[1:])
+    return out
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans ``[starts, ends)``; equal bytes give equal hashes."""
+    """64-bit hashes of the spans ``[starts, ends)``; equal bytes or values give equal hashes."""
     return mix((prefix[ends] - prefix[starts]) * _power_table(-1, len(prefix))[starts]
                + (ends - starts).astype(np.uint64))
 
