@@ -13,9 +13,7 @@ found from the entries before it.
 
 from __future__ import annotations
 
-import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -43,14 +41,43 @@ class Vocabulary:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.byte_ids = {int(model.id_to_piece(i)[3:-1], 16): i for i in every if model.is_byte(i)}
-        #: By its last three characters, the lengths that a piece ending in them can have.
-        self.lengths = defaultdict(set)
-        for piece in self.ids:
-            if len(piece) > 2:
-                self.lengths[piece[-3:]].add(len(piece))
-        self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in self.lengths.items()}
         if len(self.byte_ids) < 256 or any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids):
             raise ValueError("the model needs byte pieces, and marks at the start of pieces only")
+        #: What is merged into each piece, step by step; pieces that merging never gives are left out.
+        self.merges = {piece: steps for piece in self.ids if (steps := self._merge(piece)) is not None}
+        self.beginnings = {piece[:k] for piece in self.merges for k in range(len(piece) + 1)}
+
+    def _merge(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The score, the first part and the last part of each merge that makes up a piece."""
+        parts, steps = list(piece), []
+        while len(parts) > 1:
+            best, at = max((self.scores.get(parts[k] + parts[k + 1], -np.inf), -k) for k in range(len(parts) - 1))
+            if best == -np.inf:
+                return None
+            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+            steps.append((best, parts[0], parts[-1]))
+        return steps
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces gives these two pieces.
+
+        Each piece is merged on its own as long as no merge over the border comes first: the best score
+        does, and of equal ones the leftmost.
+        """
+        lefts, rights = self.merges.get(left, ()), self.merges.get(right, ())
+        last, first, i, j = left[-1], right[0], 0, 0
+        while True:
+            over = self.scores.get(last + first, -np.inf)
+            in_left = lefts[i][0] if i < len(lefts) else -np.inf
+            in_right = rights[j][0] if j < len(rights) else -np.inf
+            if over > in_left and over >= in_right:
+                return False
+            if in_left == in_right == -np.inf:
+                return True
+            if in_left >= in_right:
+                last, i = lefts[i][2], i + 1
+            else:
+                first, j = rights[j][1], j + 1
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for; control ids stand for none."""
@@ -60,57 +87,69 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes sorted words, keeping the forward table of the current prefix."""
+    """Encodes sorted words, keeping the forward table of the current prefix.
+
+    While a word is read, a state stands for its longest ending that some piece begins with.  It knows all
+    pieces that end there and the state after each next letter, and is made when it is first reached.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.stable: dict[tuple[str, str], bool] = {}
-
-    def _is_stable(self, left: str, right: str) -> bool:
-        """Whether merging the text of two pieces alone gives these two pieces."""
-        known = self.stable.get((left, right))
-        if known is None:
-            if len(self.stable) > MEMORY:
-                self.stable.clear()
-            scores = self.vocabulary.scores
-            # Two pieces that make up a third never stay apart.
-            parts = [] if left and left + right in scores else list(left + right)
-            while len(parts) > 1:
-                best, at = max((scores.get(parts[k] + parts[k + 1], -np.inf), -k) for k in range(len(parts) - 1))
-                if best == -np.inf:
-                    break
-                parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-            known = self.stable[left, right] = parts == [x for x in (left, right) if x]
-        return known
+        self.states: dict[str, dict] = {}
+        self.numbers: dict[str, int] = {"": 0}
+        self.apart: dict[int, bool] = {}
+
+    def _next_state(self, state: dict, letter: str) -> dict:
+        """The state after one more letter: letters lead on, ``0`` to its text and ``1`` to the pieces that end there."""
+        text = state[0] + letter
+        while text not in self.vocabulary.beginnings:
+            text = text[1:]
+        name = text or letter
+        if name not in self.states:
+            ends = [name[k:] for k in range(len(name)) if name[k:] in self.vocabulary.merges or k == len(name) - 1]
+            self.states[name] = {0: text, 1: [
+                (len(piece), self.numbers.setdefault(piece, len(self.numbers)), self._ids(piece), piece) for piece in ends]}
+        state[letter] = self.states[name]
+        return state[letter]
+
+    def _ids(self, piece: str) -> bytes:
+        """The ids of a piece as 32-bit integers: one, or those of its bytes."""
+        known = self.vocabulary.ids.get(piece)
+        return np.array([self.vocabulary.byte_ids[value] for value in piece.encode()] if known is None else [known],
+                        np.int32).tobytes()
 
     def encode(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word as 32-bit integers; ``words`` are sorted."""
-        ids, byte_ids, lengths = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.lengths
-        stable = self.stable
-        last, before = [""], ""
+        """The ids of each word as 32-bit integers; ``words`` are sorted and distinct."""
+        if len(self.apart) + len(self.states) > MEMORY:
+            self.states, self.numbers, self.apart = {}, {"": 0}, {}
+        apart, stay_apart = self.apart, self.vocabulary.stay_apart
+        # By length of the prefix: the state, and the number, text and ids of the last piece with all before it.
+        states, last, texts, encoded, before = [{0: "", 1: []}], [0], [""], [b""], ""
         for word in words:
-            shared = len(os.path.commonprefix([word, before]))
-            del last[shared + 1:]
+            shared = 0
+            for letter in before:
+                if letter != word[shared]:
+                    break
+                shared += 1
+            del states[shared + 1:], last[shared + 1:], texts[shared + 1:], encoded[shared + 1:]
+            state = states[shared]
             for end in range(shared + 1, len(word) + 1):
-                for length in lengths.get(word[max(0, end - 3):end], (2, 1)):
-                    if length > end:
-                        continue
-                    piece = word[end - length:end]
-                    if piece in ids or length == 1:
-                        left = last[end - length]
-                        known = stable.get((left, piece))
-                        if known or known is None and self._is_stable(left, piece):
-                            last.append(piece)
-                            break
-            before, end, out = word, len(word), []
-            while end:
-                piece = last[end]
-                if piece in ids:
-                    out.append(ids[piece])
-                else:
-                    out.extend(byte_ids[value] for value in reversed(piece.encode()))
-                end -= len(piece)
-            yield np.array(out[::-1], np.int32).tobytes()
+                letter = word[end - 1]
+                state = state.get(letter) or self._next_state(state, letter)
+                for length, number, ids, piece in state[1]:
+                    left = last[end - length]
+                    pair = left << 32 | number
+                    known = apart.get(pair)
+                    if known is None:
+                        known = apart[pair] = not left or stay_apart(texts[end - length], piece)
+                    if known:
+                        last.append(number)
+                        texts.append(piece)
+                        encoded.append(encoded[end - length] + ids)
+                        break
+                states.append(state)
+            before = word
+            yield encoded[-1]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
