@@ -36,10 +36,10 @@ def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's toxicity, learned from two thirds of the labels; the rest is held out."""
-    docs = read_table(spark, table_dir, "documents").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
-    labelled = docs.filter(~F.col("held_out")).join(read_table(spark, table_dir, "labels"), "doc_id")
-    return toxicity.score(docs, toxicity.fit(labelled)).select(
+    docs = read_table(spark, table_dir, "documents").select(
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    labels = read_table(spark, table_dir, "labels").select("doc_id", "toxic")
+    return toxicity.score(docs, toxicity.fit(docs.filter(~F.col("held_out")).join(labels, "doc_id"))).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -24,20 +24,21 @@ def terms(column: str = "text"):
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 20_000,
         features: int = 1 << 18, factors: int = 4, steps: int = 60, significance: float = 1e-5,
-        seed: int = 11) -> PipelineModel:
+        seed: int = 11) -> PipelineModel | float:
     """Learn from at most about ``sample_rows`` labelled rows, drawn evenly by a seeded hash.
 
     Only hashed terms that depend on the label by a chi-squared test take part, so rare words
-    do not drown the signal.  Rows without a label are left out.  ``ValueError`` if the rows have
-    fewer than two classes, as there is nothing to learn.
+    do not drown the signal.  Rows without a label are left out.  If all rows have the same label there is nothing to
+    learn, and that label is the score of every text; without labelled rows it is 0.
     """
     rows = labelled.filter(F.col(label_col).isNotNull())
     n = rows.count()
     draw = F.pmod(F.xxhash64(F.col(text_col), F.lit(seed)), F.lit(1_000_000)) < int(1e6 * sample_rows / max(n, 1))
     sample = stored((rows.filter(draw) if n > sample_rows else rows)
                     .select(terms(text_col).alias("_terms"), F.col(label_col).cast("double").alias("_label")), "labelled")
-    if sample.select("_label").distinct().count() < 2:
-        raise ValueError("toxicity needs labelled rows of both classes")
+    lowest, highest = sample.agg(F.min("_label"), F.max("_label")).first()
+    if lowest == highest:
+        return float(lowest or 0)
     hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=features, binary=True)
     counted = hashing.transform(sample)
     selector = (UnivariateFeatureSelector(featuresCol="_counts", labelCol="_label", outputCol="_features",
@@ -52,11 +53,13 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", s
     return PipelineModel([hashing, selected, machine.fit(train)])
 
 
-def score(docs: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of a toxic text; null text counts as empty.
+def score(docs: DataFrame, model: PipelineModel | float, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, the probability of a toxic text; null text counts as empty.
 
-    A column ``score`` of the documents is replaced; all other columns stay, whatever their names.
+    A column of that name is replaced; all other columns stay, whatever their names.
     """
+    if isinstance(model, float):
+        return docs.withColumn(score_col, F.lit(model))
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("_row"), terms(text_col).alias("_terms"))
-    kept = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "score"]
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+    kept = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != score_col]
+    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias(score_col))

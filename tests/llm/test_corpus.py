@@ -227,8 +227,16 @@ def test_toxicity_on_held_out_texts(spark):
     model = toxicity.fit(docs.filter("doc_id < 300"), steps=30)
     got = toxicity.score(docs, model).filter("doc_id >= 300").collect()
     assert len(got) == 102 and all((r.score >= 0.7) == (r.toxic == 1) for r in got)
-    with pytest.raises(ValueError):
-        toxicity.fit(docs.filter("toxic = 1"))
+
+
+@pytest.mark.parametrize("condition, score", [("toxic = 1", 1), ("toxic = 0", 0), ("false", 0)])
+def test_toxicity_without_two_classes_is_constant(spark, condition, score):
+    docs = spark.createDataFrame([(1, "a b", 1, 0.3), (2, None, 0, 0.1), (3, "", None, 0.2)],
+                                 "doc_id long, text string, toxic int, score double")
+    model = toxicity.fit(docs.filter(condition))
+    got = toxicity.score(docs, model, score_col="toxicity").collect()
+    assert [(r.doc_id, r.score, r.toxicity) for r in got] == [(1, 0.3, score), (2, 0.1, score), (3, 0.2, score)]
+    assert toxicity.score(docs.limit(0), model).count() == 0
 
 
 def test_empty_tables_give_empty_results(docs):
