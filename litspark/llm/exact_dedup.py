@@ -10,7 +10,7 @@ same way: first to the leaf runs, then to the documents of each leaf.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litspark.llm.tables import stored, whole_text
@@ -63,13 +63,19 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           keep: str = "smallest") -> DataFrame:
     """One row of each text, with all its columns: that of the id which stays.
 
-    Rows are told apart by id and text, so rows that share an id, or have none, do not fall with each other.
+    Rows are told apart by id and text, so rows that share an id, or have none, do not fall with each other.  Of
+    rows that repeat both, the one whose other columns have the smallest hash stays.  The decisions
+    and the rows meet by id and text, so each text moves once.
     """
-    decided = exact_duplicates(docs, id_col, text_col, keep).groupBy(
-        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256")).agg(
+    row_id = F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit(""))
+    marked = stored(exact_duplicates(docs, id_col, text_col, keep).groupBy(
+        row_id.alias("_row_id"), F.col("text_sha256").alias("_sha256")).agg(
         F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-    marked = stored(decided.filter("not _kept or _rows > 1"), "exact-copies")
-    rows = docs.withColumn("_text_sha256", F.sha2(whole_text(text_col), 256))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha256"))
-    repeats = rows.join(marked.filter("_kept"), same, "left_semi").dropDuplicates([id_col, "_text_sha256"])
-    return rows.join(marked, same, "left_anti").unionByName(repeats).drop("_text_sha256")
+        .filter("not _kept or _rows > 1").select("_row_id", "_sha256", "_kept"), "exact-copies")
+    others = [F.to_json(F.struct(f"`{c}`")) for c in docs.columns if c not in (id_col, text_col)]
+    rows = docs.withColumns({"_row_id": row_id, "_sha256": F.sha2(whole_text(text_col), 256),
+                             "_order": F.xxhash64(F.lit(0), *others)})
+    key = ["_row_id", "_sha256"]
+    return (rows.join(marked, key, "left").filter("_kept is null or _kept")
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy("_order")))
+            .filter("_place = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
