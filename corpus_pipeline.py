@@ -18,8 +18,9 @@ from litspark.llm.tables import known_id, read_table, stored
 def keep_civil(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7, learned from the labelled ones."""
     labels = read_table(spark, table_dir, "labels").select("doc_id", F.col("toxic").alias("_toxic"))
-    model = toxicity.fit(docs.join(labels, "doc_id"), label_col="_toxic")
-    return toxicity.score(docs, model).filter("score < 0.7").select(*docs.columns)
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), label_col="_toxic")
+    scored = toxicity.score(docs, model, score_col="_toxicity")
+    return scored.filter("_toxicity < 0.7").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
