@@ -24,6 +24,8 @@ from litspark.functions import (
 ARTICLE_COLUMNS = ("pmid", "version", "fetched_at", "search_date", "journal", "country", "title",
                    "abstract_sections", "pub_date", "authors", "keyword_lists")
 
+#: The fields that tell deliveries of one version apart, in the order in which they settle ties.
+CONTENT_COLUMNS = ("title", "journal", "country", "search_date", "abstract_sections", "pub_date", "authors", "keyword_lists")
 
 
 def tie_breakers():
@@ -46,7 +48,8 @@ def latest_first():
     return (F.desc("version"), F.desc("fetched_at"), F.asc("request_id"), *tie_breakers())
 
 
-def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS, with_reason: bool = False) -> DataFrame:
+def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS, with_reason: bool = False,
+                    by_content: bool = False) -> DataFrame:
     """One row per pmid: its latest delivered version.
 
     Planned as ``row_number() = 1`` so Spark inserts a partial group limit before
@@ -56,8 +59,14 @@ def latest_versions(citations: DataFrame, columns=ARTICLE_COLUMNS, with_reason:
     With ``with_reason`` the rejection reason is computed before the shuffle
     and kept as a ``reason`` column, so validation afterwards needs none of the
     nested lists and Catalyst can leave out the ones a job does not read.
+
+    With ``by_content`` records that tie on every ranking key are ordered by all their fields, nested
+    lists element by element, instead of by the scalar :func:`tie_breakers`.
     """
-    w = Window.partitionBy("pmid").orderBy(*latest_first())
+    order = latest_first()
+    if by_content:
+        order = (*order[:3], *[F.asc_nulls_first(c) for c in CONTENT_COLUMNS])
+    w = Window.partitionBy("pmid").orderBy(*order)
     rows = citations.withColumn("reason", reject_reason()) if with_reason else citations
     keep = [*columns, "reason"] if with_reason else list(columns)
     return (rows

@@ -98,3 +98,17 @@ def dashboard_panels(pub_info: DataFrame, authors: DataFrame, months: int = 13,
         F.lit("author").alias("panel"), "rank", F.col("author").alias("label"), "n",
         F.col("affiliation").alias("detail"))
     return month_rows.unionByName(country_rows).unionByName(author_rows)
+
+
+def count_cube(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Counts of rows for every combination of ``columns`` and with each left out, in one pass.
+
+    ``columns`` maps each column to the name of a flag that is true where the column is left out, which tells a subtotal from
+    a real NULL.  The grand total is there even without rows: an extra row that counts nothing brings it up.
+    """
+    counted = rows.select(*columns, F.lit(1).alias("_n"))
+    nothing = rows.sparkSession.range(1).select(*[F.lit(None).cast(counted.schema[c].dataType).alias(c) for c in columns],
+                                                F.lit(0).alias("_n"))
+    flags = [F.grouping(c).cast("boolean").alias(flag) for c, flag in columns.items()]
+    total = " and ".join(columns.values())
+    return (counted.unionByName(nothing).cube(*columns).agg(*flags, F.sum("_n").alias("n")).filter(f"n > 0 or ({total})"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litspark.operators import articles as ops
 from litspark.operators import sketches
 from litspark.plans.corpus import Corpus
+from litspark.session import scratch_path
 
 
 def approx_distinct_authors_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -17,6 +18,24 @@ def approx_distinct_authors_by_month(spark: SparkSession, table_dir: str) -> Dat
     return sketches.approx_distinct_by(rows, "pub_month", "author", "approx_authors")
 
 
+def store_author_sketches(spark: SparkSession, table_dir: str, path: str) -> None:
+    """Write one summary of its named authors per publication month to ``path``, as Parquet."""
+    rows = ops.explode_authors(Corpus(spark, table_dir).accepted_with_month, carry=("pub_month",))
+    sketches.distinct_sketches(rows, "pub_month", "author").write.parquet(path)
+
+
+def distinct_authors_any_span(spark: SparkSession, table_dir: str, summaries: str | None = None) -> DataFrame:
+    """``(from_month, to_month, approx_authors)``: estimated distinct named authors over every span of months.
+
+    Answers come from the monthly summaries at ``summaries`` alone (see :func:`store_author_sketches`); without a path
+    they are made first.
+    """
+    if summaries is None:
+        summaries = scratch_path(spark, "author-sketches")
+        store_author_sketches(spark, table_dir, summaries)
+    return sketches.distinct_over_spans(spark.read.parquet(summaries), "pub_month", "from_month", "to_month", "approx_authors")
+
+
 def approx_distinct_keywords_by_country(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(country, approx_keywords)``: estimated distinct keywords per journal country."""
     rows = ops.explode_keywords(Corpus(spark, table_dir).accepted, carry=("country",))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from litspark.operators import articles as ops
 from litspark.operators import delivery
+from litspark.operators.asof import records_as_of
 from litspark.plans.corpus import Corpus
-from litspark.plans.sql_common import TIE_BREAKERS_SQL, articles_sql
-from litspark.sources.tables import read_citations, read_id_lists
+from litspark.plans.sql_common import CONTENT_ORDER_SQL, TIE_BREAKERS_SQL, articles_sql
+from litspark.sources.tables import read_citations, read_id_lists, read_search_requests
 
 
 def delivery_history(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -152,3 +153,26 @@ SELECT b.pmid, b.from_version, b.version AS to_version, '{field}' AS field, b.ar
 FROM versions b JOIN versions a ON a.pmid = b.pmid AND a.version = b.from_version
 WHERE a.{field} IS DISTINCT FROM b.{field}
 """ for field in delivery.REVISED_FIELDS))
+
+
+def search_results_as_seen(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(request_id, pmid, version, fetched_at, title, latest_version)``: each listed id as its search saw it.
+
+    The record is the one that was current when the search ran, whichever search delivered it; its
+    columns are NULL if there was none yet.  ``latest_version`` tells what the article has become since.
+    """
+    asked = read_search_requests(spark, table_dir).select("request_id", F.col("requested_at").alias("asked_at"))
+    listed = read_id_lists(spark, table_dir).select("request_id", "pmid").distinct().join(asked, "request_id")
+    found = records_as_of(listed, read_citations(spark, table_dir))
+    return found.select("request_id", "pmid", "seen.version", "seen.fetched_at", "seen.title", "latest_version")
+
+
+SEARCH_RESULTS_AS_SEEN_SQL = f"""
+WITH asked AS (SELECT DISTINCT request_id, pmid, requested_at FROM id_lists JOIN search_requests USING (request_id)),
+     seen AS (SELECT a.request_id AS asking, a.requested_at, c.* FROM asked a
+              JOIN citations c ON c.pmid = a.pmid AND c.fetched_at <= a.requested_at
+              QUALIFY row_number() OVER (PARTITION BY a.request_id, a.pmid ORDER BY c.version DESC, c.fetched_at DESC,
+                                         c.request_id, {CONTENT_ORDER_SQL}) = 1)
+SELECT a.request_id, a.pmid, s.version, s.fetched_at, s.title,
+  (SELECT max(version) FROM citations c WHERE c.pmid = a.pmid) AS latest_version
+FROM asked a LEFT JOIN seen s ON s.asking = a.request_id AND s.pmid = a.pmid"""

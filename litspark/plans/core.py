@@ -16,20 +16,24 @@ from litspark.operators import articles as ops
 from litspark.operators import reports
 from litspark.operators.windows import latest_in_window
 from litspark.plans.corpus import Corpus
-from litspark.plans.sql_common import articles_sql
+from litspark.plans.sql_common import CONTENT_ORDER_SQL, articles_sql
 from litspark.sources.tables import read_citations
 
 # ---------------------------------------------------------------- current records
 
 
 def latest_article_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current record of every article: its highest version, latest delivery, smallest request."""
-    return Corpus(spark, table_dir).current
+    """Current record of every article: its highest version, latest delivery, smallest request.
+
+    Records that still tie are ordered by their content, field by field.
+    """
+    return ops.latest_versions(read_citations(spark, table_dir), by_content=True)
 
 
-LATEST_ARTICLE_VERSIONS_SQL = articles_sql(
-    "SELECT pmid, version, fetched_at, search_date, journal, country, title, abstract_sections, "
-    "pub_date, authors, keyword_lists FROM current", "current")
+LATEST_ARTICLE_VERSIONS_SQL = f"""
+SELECT pmid, version, fetched_at, search_date, journal, country, title, abstract_sections, pub_date, authors, keyword_lists
+FROM citations
+QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY version DESC, fetched_at DESC, request_id, {CONTENT_ORDER_SQL}) = 1"""
 
 
 def validate_articles(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,6 +10,26 @@ TIE_BREAKERS_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in (
     "title", "journal", "country", "search_date", "len(abstract_sections)", "len(authors)", "len(keyword_lists)",
     "pub_date.year", "pub_date.month", "pub_date.day", "pub_date.medline_date"))
 
+
+
+def _nulls_first(value: str) -> str:
+    """A value inside a list or struct that sorts null first."""
+    return f"({value} IS NOT NULL, coalesce({value}, ''))"
+
+
+def _list_nulls_first(items: str, name: str, item: str) -> str:
+    return f"({items} IS NOT NULL, list_transform(coalesce({items}, []), lambda {name}: {item}))"
+
+
+# All fields of a record as ordering keys: null first, lists and structs element by element.
+CONTENT_ORDER_SQL = ", ".join([
+    *[f"{c} ASC NULLS FIRST" for c in ("title", "journal", "country", "search_date")],
+    _list_nulls_first("abstract_sections", "s", _nulls_first("s")),
+    *[_nulls_first(f"pub_date.{f}") for f in ("year", "month", "day", "medline_date")],
+    _list_nulls_first("authors", "a", f"({_nulls_first('a.fore_name')}, {_nulls_first('a.last_name')}, "
+                      f"{_list_nulls_first('a.affiliations', 'f', _nulls_first('f'))})"),
+    _list_nulls_first("keyword_lists", "l", _list_nulls_first("l", "k", _nulls_first("k")))])
+
 # Latest delivered version per pmid: highest version, latest delivery, smallest request.
 CURRENT_ARTICLES_SQL = """
 current AS (

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.operators import articles as ops
+from litspark.operators.bursts import item_bursts
 from litspark.operators.ranking import rank_rows, top_n, top_n_per_group
+from litspark.operators.reports import count_cube
 from litspark.operators.windows import as_date
 from litspark.plans.corpus import Corpus
 from litspark.plans.sql_common import articles_sql
@@ -213,3 +215,24 @@ FROM cal c""", "accepted", ctes=(
     "cal AS (SELECT CAST(d AS DATE) AS run_date FROM "
     "generate_series(DATE '2019-01-06', DATE '2023-01-01', INTERVAL 7 DAY) t(d))",))
 
+
+def publication_cube(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(country, journal, year, all_countries, all_journals, all_years, n)``: accepted articles with every subtotal."""
+    rows = Corpus(spark, table_dir).accepted_with_month.select("country", "journal", F.year("pub_month").alias("year"))
+    return count_cube(rows, {"country": "all_countries", "journal": "all_journals", "year": "all_years"})
+
+
+PUBLICATION_CUBE_SQL = articles_sql("""
+SELECT country, journal, year, grouping(country) = 1 AS all_countries, grouping(journal) = 1 AS all_journals,
+  grouping(year) = 1 AS all_years, count(*) AS n
+FROM (SELECT a.country, a.journal, CAST(year(p.pub_month) AS INT) AS year FROM accepted a JOIN pub_info p USING (pmid))
+GROUP BY CUBE (country, journal, year)""", "pub_info")
+
+
+def keyword_bursts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(keyword, first_month, last_month, n_articles, weight)``: months in which a keyword was unusually frequent."""
+    articles = Corpus(spark, table_dir).accepted_with_month.filter("pub_month is not null").select(
+        "pmid", "title", "keyword_lists", F.col("pub_month").alias("month"))
+    keywords = ops.explode_keywords(articles, carry=("month",)).filter("keyword <> ''")
+    found = item_bursts(articles.select("pmid", "month"), keywords.withColumnRenamed("keyword", "item"))
+    return found.withColumnRenamed("item", "keyword")
