@@ -32,15 +32,60 @@ def article_tokens(articles: DataFrame, keep: tuple[str, ...] = ("search_date",)
     return articles.select("pmid", *keep, tokens(article_text()).alias("tokens"))
 
 
+def query_token_counts(rows: DataFrame, wanted: list[str] | None) -> DataFrame:
+    """``rows`` with ``length``, the number of their search tokens, and ``tokens``, those of them that are ``wanted``.
+
+    Where records still compete to be an article's current one, this keeps their texts out of that choice: a
+    few tokens and a number go through its shuffle.  Without ``wanted`` all tokens are kept.
+    """
+    rows = rows.withColumn("tokens", tokens(article_text()))
+    kept = F.filter("tokens", lambda t: t.isin(wanted)) if wanted is not None else F.col("tokens")
+    return rows.select(*[c for c in rows.columns if c != "tokens"], F.size("tokens").alias("length"), kept.alias("tokens"))
+
+
+def closest_run(field: Column, q: list[str]) -> Column:
+    """How many tokens the shortest stretch of ``field`` that holds all of ``q`` has beyond it; NULL without one.
+
+    A token that ``q`` repeats must be there as often.  The shortest stretch starts with a token of ``q``, and from a start
+    it reaches as far as the last token it needs.
+    """
+    places = lambda match: F.filter(F.sequence(F.lit(0), F.size(field)), lambda i: match(F.get(field, i)))
+
+    def length(start: Column) -> Column:
+        ends = [F.get(F.filter(places(lambda x, t=t: x == t), lambda i: i >= start), q.count(t) - 1) for t in dict.fromkeys(q)]
+        found = F.lit(True)
+        for end in ends:
+            found &= end.isNotNull()
+        return F.when(found, F.array_max(F.array(*ends)) - start + 1 - len(q))
+
+    return F.array_min(F.transform(places(lambda x: x.isin(q)), length))
+
+
+def has_phrase(field: Column, q: list[str]) -> Column:
+    """Whether ``field`` has the tokens of ``q`` side by side, in this order."""
+    wanted = F.array(*map(F.lit, q))
+    return F.exists(F.sequence(F.lit(1), F.greatest(F.size(field), F.lit(1))), lambda i: F.slice(field, i, len(q)) == wanted)
+
+
+def text_fields() -> Column:
+    """The tokens of the title, of each abstract section and of each keyword, as separate lists."""
+    inner = F.transform(F.coalesce("keyword_lists", F.array()), lambda words: F.coalesce(words, F.array()))
+    texts = F.concat(F.array("title"), F.coalesce("abstract_sections", F.array()), F.flatten(inner))
+    return F.transform(texts, lambda text: tokens(F.coalesce(text, F.lit(""))))
+
+
 def term_tokens(spark: SparkSession, term: str) -> list[str]:
     """Distinct tokens of a search term, in first-seen order; an error when there are none.
 
     The term is tokenised by the same Spark expression as the articles, so both
     sides agree on case mapping and separators.
     """
-    row = spark.createDataFrame([(term,)], "term string").select(
-        F.array_distinct(tokens("term")).alias("t")).first()
-    found = list(row["t"] or [])
+    return list(dict.fromkeys(phrase_tokens(spark, term)))
+
+
+def phrase_tokens(spark: SparkSession, term: str) -> list[str]:
+    """All tokens of a search term in order, repeats included; an error when there are none."""
+    found = spark.createDataFrame([(term,)], "term string").select(tokens("term").alias("t")).first()["t"]
     if not found:
         raise ValueError(f"search term {term!r} has no tokens")
     return found
@@ -75,19 +120,20 @@ def term_matches(docs: DataFrame, terms: DataFrame, with_scores: bool = True,
                  keep: tuple[str, ...] = ("search_date",)) -> DataFrame:
     """``(term_key, pmid, *keep[, score])`` for every article matching every token of a term.
 
-    ``docs`` carries ``pmid``, ``tokens`` and the ``keep`` columns; ``terms``
-    carries ``term_key`` and ``q`` (a token array).  ``score`` is BM25 over all
-    of ``docs``, rounded to 6 places.
+    ``docs`` carries ``pmid``, ``tokens`` and the ``keep`` columns, and ``length`` if ``tokens`` were cut
+    to those of the terms (see :func:`query_token_counts`); ``terms`` carries ``term_key`` and ``q`` (a token
+    array).  ``score`` is BM25 over all of ``docs``, rounded to 6 places.
     """
+    length = F.col("length") if "length" in docs.columns else F.size("tokens")
     term_tok = _term_token_rows(terms)
     wanted = term_tok.select("token").distinct()
-    occ = (docs.select("pmid", *keep, F.size("tokens").alias("dl"), F.explode("tokens").alias("token"))
+    occ = (docs.select("pmid", *keep, length.alias("dl"), F.explode("tokens").alias("token"))
            .join(wanted, "token", "left_semi"))
     tf = occ.groupBy("pmid", *keep, "dl", "token").agg(F.count(F.lit(1)).alias("tf"))
     hit = tf.join(term_tok, "token")
     if with_scores:
         stats = docs.agg(F.struct(F.count(F.lit(1)).alias("n"),
-                                  F.avg(F.size("tokens")).alias("avgdl"))).scalar()
+                                  F.avg(length).alias("avgdl"))).scalar()
         n_docs, avgdl = stats["n"], stats["avgdl"]
         df_t = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
         idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litspark.functions import parse_pub_month as pub_month_parts
 from litspark.operators import articles as ops
@@ -17,6 +18,7 @@ from litspark.operators import reports
 from litspark.operators.windows import latest_in_window
 from litspark.plans.corpus import Corpus
 from litspark.plans.sql_common import CONTENT_ORDER_SQL, articles_sql
+from litspark.session import materialize
 from litspark.sources.tables import read_citations
 
 # ---------------------------------------------------------------- current records
@@ -204,9 +206,14 @@ ORDER BY n DESC, keyword NULLS LAST LIMIT 20""", "keywords")
 
 def dashboard_panels(spark: SparkSession, table_dir: str, months: int = 13, countries: int = 11,
                      authors: int = 3) -> DataFrame:
-    """Rows behind the month, country and author panels of the dashboard."""
-    corpus = Corpus(spark, table_dir)
-    return reports.dashboard_panels(corpus.pub_info, corpus.authors, months, countries, authors)
+    """Rows behind the month, country and author panels of the dashboard.
+
+    The current articles are picked once, and the few fields that the panels read are written for all three.
+    """
+    no_text = F.lit(None).cast("array<string>").alias("abstract_sections")
+    picked = materialize(Corpus(spark, table_dir).accepted.select("pmid", "country", "pub_date", "authors"), "panel-articles")
+    articles = picked.select("*", F.lit(None).cast("string").alias("title"), no_text)
+    return reports.dashboard_panels(ops.build_pub_info(articles), ops.explode_authors(articles), months, countries, authors)
 
 
 def dashboard_sql(src_pub_info: str = "pub_info", src_authors: str = "authors") -> str:

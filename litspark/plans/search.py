@@ -7,19 +7,45 @@ from pyspark.sql import functions as F
 
 from litspark.functions import tokens
 from litspark.operators import search as ops
+from litspark.operators.articles import latest_versions
 from litspark.operators.ranking import rank_rows
-from litspark.plans.corpus import Corpus
 from litspark.plans.sql_common import articles_sql, full_lower_sql
-from litspark.sources.tables import read_search_requests
+from litspark.sources.tables import read_citations, read_search_requests
 
 DEFAULT_TERM = "kelvid-19 vaccine"
+#: Up to so many different query tokens are looked for while records are read; with more, all tokens are carried along.
+MOST_QUERY_TOKENS = 2000
+
+
+def _searched(spark: SparkSession, table_dir: str, wanted: list[str] | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current articles as ``(pmid, *keep, length, tokens)``, with the tokens that searches look for."""
+    rows = ops.query_token_counts(read_citations(spark, table_dir), wanted)
+    return latest_versions(rows, columns=("pmid", *keep, "length", "tokens"))
+
+
+def _all_query_tokens(terms: DataFrame) -> list[str] | None:
+    found = terms.select(F.explode("q").alias("t")).distinct().limit(MOST_QUERY_TOKENS + 1).collect()
+    return [row.t for row in found] if len(found) <= MOST_QUERY_TOKENS else None
 
 
 def search_keyword(spark: SparkSession, table_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """``(pmid)`` of current articles containing every token of ``term``."""
     q = ops.term_tokens(spark, term)
-    docs = ops.article_tokens(Corpus(spark, table_dir).current, keep=())
-    return ops.match_all_tokens(docs, q).select("pmid")
+    return ops.match_all_tokens(_searched(spark, table_dir, q), q).select("pmid")
+
+
+def phrase_search(spark: SparkSession, table_dir: str, term: str = DEFAULT_TERM, n: int = 10) -> DataFrame:
+    """``(pmid, extra, phrase)``: current articles that have the words of ``term`` near each other in one field.
+
+    ``extra`` is the number of other words in the shortest stretch that holds them all, at most ``n``; ``phrase`` tells
+    whether they stand side by side in the order of the term.  Title, abstract sections and keywords are separate fields.
+    """
+    q = ops.phrase_tokens(spark, term)
+    rows = read_citations(spark, table_dir).withColumn("fields", F.filter(
+        ops.text_fields(), lambda field: F.size(F.array_intersect(field, F.array(*map(F.lit, q)))) == len(set(q))))
+    rows = rows.withColumns({"extra": F.array_min(F.transform("fields", lambda field: ops.closest_run(field, q))).cast("int"),
+                             "phrase": F.exists("fields", lambda field: ops.has_phrase(field, q))}).drop("fields")
+    return latest_versions(rows, columns=("pmid", "extra", "phrase")).filter(F.col("extra") <= n)
 
 
 def rank_by_relevance(spark: SparkSession, table_dir: str, term: str = DEFAULT_TERM,
@@ -29,7 +55,7 @@ def rank_by_relevance(spark: SparkSession, table_dir: str, term: str = DEFAULT_T
     The rank is computed by range partitioning on the score (no single-task
     global window), so it scales with the number of matches.
     """
-    docs = ops.article_tokens(Corpus(spark, table_dir).current, keep=())
+    docs = _searched(spark, table_dir, ops.term_tokens(spark, term))
     hits = ops.term_matches(docs, ops.terms_frame(spark, term), keep=())
     ranked = rank_rows(hits, [F.desc("score"), F.asc("pmid")])
     return ranked.filter(F.col("rank") <= k).select("pmid", "score", "rank")
@@ -68,7 +94,7 @@ def run_saved_searches(spark: SparkSession, table_dir: str) -> DataFrame:
     requests = (request_problems(read_search_requests(spark, table_dir)).filter("valid")
                 .withColumn("q", F.array_distinct(tokens("term")))
                 .withColumn("term_key", ops.term_key(F.col("q"))))
-    docs = ops.article_tokens(Corpus(spark, table_dir).current)
+    docs = _searched(spark, table_dir, _all_query_tokens(requests), keep=("search_date",))
     hits = ops.term_matches(docs, requests.select("term_key", "q").distinct())
     days = requests.select("request_id", "term_key", "sort", "retmax",
                            F.explode(F.sequence("mindate", "maxdate")).alias("search_date"))
@@ -89,7 +115,7 @@ def term_match_trend(spark: SparkSession, table_dir: str) -> DataFrame:
              .filter(F.size("q") > 0)
              .select(ops.term_key(F.col("q")).alias("term_key"), "q")
              .dropDuplicates(["term_key"]))
-    docs = ops.article_tokens(Corpus(spark, table_dir).current)
+    docs = _searched(spark, table_dir, _all_query_tokens(terms), keep=("search_date",))
     hits = ops.term_matches(docs, terms, with_scores=False)
     return (hits.groupBy("term_key", F.trunc("search_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n")))

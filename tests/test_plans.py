@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from litspark.plans import audits, core
+import pytest
+
+from litspark.plans import audits, core, search
 
 
 def _plan(df) -> str:
@@ -43,6 +45,13 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<fetched_at:timestamp,search_date:date>" in late
 
 
+@pytest.mark.parametrize("job", [search.search_keyword, search.phrase_search])
+def test_searches_shuffle_no_texts(spark, small_dir, job):
+    exchanges = [block for block in _formatted(job(spark, small_dir)).split("\n\n")
+                 if block.lstrip().startswith("(") and "Exchange" in block.splitlines()[0]]
+    assert exchanges and not any("abstract_sections" in x or "keyword_lists" in x for x in exchanges)
+
+
 def test_country_report_shuffles_no_nested_lists(spark, small_dir):
     from litspark.operators import reports
     from litspark.plans.corpus import Corpus
