@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -217,6 +218,38 @@ def test_wrappers_do_not_hide_the_main_article(page, text):
     assert html_text.main_text(page, set()) == text
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<section id='related-work'><p>Prior work</section>", "Prior work"),
+    ("<section id='search-strategy'><p>How we searched</section>", "How we searched"),
+    ("<p class='advert'>Buy now<p>Text", "Text"), ("<p class='cookie-notice'>We use cookies</p><p>Text", "Text"),
+    ("<p>One <span class='ad'>Buy <span>now</span></span>line", "One line"),
+    ("<p title=\"a\"\">Text</p>", "Text"), ("<p data-x=it's>Text</p><p>it's more", "Text\n\nit's more"),
+    ("<script src='a'/>code</script><p>Text", "Text"), ("<p>a < b <3 & c</p><!-- x > y --><p>d", "a < b <3 & c\n\nd"),
+    ("<p>Text</p><a href='", "Text"), ("</div></b><p>Text", "Text")])
+def test_parts_of_an_article(part, text):
+    # Made-up pages.
+    assert html_text.main_text(f"<nav>Menu</nav><article>{part}", set()) == text
+
+
+def test_doubtful_parts_go_if_they_recur(spark):
+    # Made-up pages: "related stories" is on all pages of the site, "related work" on one.
+    teaser = "<div class='related-stories'><p>Read this too</div>"
+    pages = [(k, "http://h.example/x", f"<article><p>Text {k}{teaser if k else '<div id=related-work><p>Prior work</div>'}</article>")
+             for k in range(14)]
+    got = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Text {k}" + "\n\nPrior work" * (k == 0) for k in range(14)}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div>x", "<p title='", "<!--", "</section>", "<script>", "<nav><article>x</article>"])
+def test_broken_pages_take_time_by_length(piece):
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text(piece * n, set())
+        return time.process_time() - start
+
+    assert seconds(80_000) < 12 * seconds(20_000) + 0.5
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand for insults.
     rng = random.Random(1)
