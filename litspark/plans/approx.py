@@ -18,10 +18,11 @@ def approx_distinct_authors_by_month(spark: SparkSession, table_dir: str) -> Dat
     return sketches.approx_distinct_by(rows, "pub_month", "author", "approx_authors")
 
 
-def store_author_sketches(spark: SparkSession, table_dir: str, path: str) -> None:
-    """Write one summary of its named authors per publication month to ``path``, as Parquet."""
+def store_author_sketches(spark: SparkSession, table_dir: str, path: str) -> DataFrame:
+    """One summary of its named authors per publication month, written to ``path`` as Parquet and read back."""
     rows = ops.explode_authors(Corpus(spark, table_dir).accepted_with_month, carry=("pub_month",))
     sketches.distinct_sketches(rows, "pub_month", "author").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def distinct_authors_any_span(spark: SparkSession, table_dir: str, summaries: str | None = None) -> DataFrame:

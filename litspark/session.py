@@ -62,13 +62,21 @@ def materialize(df, purpose: str):
 
     Used between iterations of a loop: unlike ``checkpoint()``, which keeps the
     original logical plan for statistics, the re-read frame starts a fresh
-    plan, so plans stay the same size however many iterations run.
+    plan, so plans stay the same size however many iterations run.  The files go when
+    the driver program ends, since results that are still to be computed may need them.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    _remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system client delete a folder that this process wrote when the driver program ends."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote (through the cluster's file system client)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -92,6 +100,7 @@ class IterationFolders:
     def write(self, df):
         path = scratch_path(self.spark, self.purpose)
         df.write.parquet(path)
+        _remove_at_exit(self.spark, path)
         self.paths.append(path)
         while len(self.paths) > self.keep:
             _remove(self.spark, self.paths.pop(0))
