@@ -6,9 +6,12 @@
    of copies cost one row.
 3. Representatives that share a bucket are linked to the bucket's first one; the connected
    groups hold every pair that can be similar.
-4. Groups are cut into blocks, and each pair of blocks is one task's work: packed bits give a
-   collision-corrected estimate of similarity, promising pairs that are not yet connected are
-   confirmed on the full sets, and only links that connect something leave the task.
+4. Groups are cut into blocks, each one task's work: packed bits give a collision-corrected
+   estimate of similarity, promising pairs that are not yet connected are confirmed on the full
+   sets, and only links that connect something leave the task.
+5. The first document of a group visits all of its blocks.  What is connected to it needs no
+   further comparison with its like, so only the documents that are left visit the other blocks:
+   a large group of near copies moves its full sets twice, not once per block.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litspark.llm.tables import known_id, stored
@@ -89,28 +92,32 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                                              [*batch.schema.names[:-1], "shingles"])
 
 
-def _links_in_tile(tile: pd.DataFrame, percent: int, n_bits: int) -> pd.DataFrame:
-    """Links that connect the documents of one pair of blocks, confirmed on full sets."""
+def _links_in_tile(tile: pd.DataFrame, percent: int, n_bits: int, visited: bool = False) -> pd.DataFrame:
+    """Links ``(label, smaller label)`` that connect the documents of one block, confirmed on full sets.
+
+    Documents that share a ``label`` are connected already.  With ``visited``, only pairs of a
+    ``visitor`` and a document of the block are compared.
+    """
     tile = tile.reset_index(drop=True)
-    ids, blocks, sizes = (tile[c].to_numpy() for c in ("rep", "block", "n_shingles"))
+    labels, visitor, sizes = (tile[c].to_numpy() for c in ("label", "visitor", "n_shingles"))
     bits = np.frombuffer(b"".join(tile["bits"]), np.uint8).reshape(len(tile), -1)
     bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.uint64)
     sets, limit = list(tile["shingles"]), percent / 100
     agree = (1 + limit) / 2  # low bits also agree by chance, half of the time
     most_different = n_bits * (1 - agree) + MARGIN * np.sqrt(n_bits * agree * (1 - agree))
-    across = len(np.unique(blocks)) > 1
     left, right, apart = [], [], []
     for i in range(len(tile) - 1):
         differ = np.bitwise_count(bits[i] ^ bits[i + 1:]).sum(axis=1)
         low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
-        found = (differ <= most_different) & (100 * low >= percent * high)
-        if across:
-            found &= blocks[i + 1:] != blocks[i]
+        found = (differ <= most_different) & (100 * low >= percent * high) & (labels[i + 1:] != labels[i])
+        if visited:
+            found &= visitor[i + 1:] != visitor[i]
         found = np.flatnonzero(found)
         left.append(np.full(len(found), i))
         right.append(found + i + 1)
         apart.append(differ[found])
-    root = list(range(len(tile)))
+    names, at_name = np.unique(labels, return_inverse=True)
+    root = list(range(len(names)))
 
     def find(x: int) -> int:
         while root[x] != x:
@@ -118,18 +125,17 @@ def _links_in_tile(tile: pd.DataFrame, percent: int, n_bits: int) -> pd.DataFram
             x = root[x]
         return x
 
-    links = []
     if left:
         left, right = np.concatenate(left), np.concatenate(right)
         for at in np.argsort(np.concatenate(apart), kind="stable"):
             i, j = int(left[at]), int(right[at])
-            a, b = find(i), find(j)
+            a, b = sorted((find(at_name[i]), find(at_name[j])))
             if a == b:
                 continue
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                root[a] = b
-                links.append((ids[i], ids[j]))
+                root[b] = a  # names are in order, so the smallest label stays on top
+    links = [(names[x], names[find(x)]) for x in range(len(names)) if root[x] != x]
     return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
 
@@ -170,21 +176,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     places = reps.select("rep", F.explode("buckets").alias("bucket"))
     leaders = places.groupBy("bucket").agg(F.min("rep").alias("leader"), F.max("rep").alias("last"))
     near = (places.join(leaders.filter("leader < last"), "bucket").filter("rep > leader")
-            .select(F.col("leader").alias("src"), F.col("rep").alias("dst")).distinct())
+            .select(F.col("rep").alias("src"), F.col("leader").alias("dst")).distinct())
     near = stored(near, "candidates")
     groups = _groups(near)
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_blocks"))
-    members = (groups.join(sizes, "component").join(reps.drop("buckets"), groups["id"] == reps["rep"])
-               .select("rep", "component", "n_blocks", "n_shingles", "bits",
-                       F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int").alias("block")))
-    full = members.join(source, F.col("rep") == F.col("doc_id")).drop("doc_id").mapInArrow(
-        partial(_full_sets, size=shingle),
-        "rep long, component long, n_blocks int, n_shingles long, bits binary, block int, shingles array<long>")
-    tiles = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    links = tiles.groupBy("component", F.least("block", "other").alias("low"),
-                          F.greatest("block", "other").alias("high")).applyInPandas(
-        lambda tile: _links_in_tile(tile, percent, bands * rows), "src long, dst long")
-    links = stored(links, "links")
+    members = stored(groups.join(sizes, "component").join(reps.drop("buckets"), groups["id"] == reps["rep"])
+                     .select("rep", "component", "n_blocks", "n_shingles", "bits",
+                             F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int").alias("block")), "members")
+
+    def links_of(sent: DataFrame, places: Column, visited: bool) -> DataFrame:
+        """Links found in the ``places`` (block, part, visitor) that each row of ``sent`` goes to."""
+        full = sent.withColumn("places", places).join(source, F.col("rep") == F.col("doc_id")).select(
+            "component", "label", "n_shingles", "bits", "places", "text").mapInArrow(
+            partial(_full_sets, size=shingle),
+            "component long, label long, n_shingles long, bits binary, "
+            "places array<struct<block: int, part: int, visitor: boolean>>, shingles array<long>")
+        return full.select("*", F.inline("places")).drop("places").groupBy("component", "block", "part").applyInPandas(
+            lambda tile: _links_in_tile(tile, percent, bands * rows, visited), "src long, dst long")
+
+    def place(block: Column, part: Column, visitor: bool) -> Column:
+        return F.struct(block.cast("int").alias("block"), part.cast("int").alias("part"),
+                        F.lit(visitor).alias("visitor"))
+
+    def numbers(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    none = F.lit(0)
+    is_first = F.col("rep") == F.col("component")
+    links = stored(links_of(members.withColumn("label", F.col("rep")),
+                            F.when(is_first, F.transform(numbers("n_blocks"), lambda b: place(b, none, False)))
+                            .otherwise(F.array(place(F.col("block"), none, False))), visited=False), "links")
+
+    # Documents of larger groups that are not connected to the group's first one yet.
+    labels = links.groupBy(F.col("src").alias("rep")).agg(F.min("dst").alias("label"))
+    large = (members.filter("n_blocks > 1").join(labels, "rep", "left")
+             .withColumn("label", F.coalesce("label", "rep")).withColumn("apart", F.col("label") != F.col("component")))
+    parts = large.filter("apart").groupBy("component").agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_parts"))
+    open_groups = stored(large.join(parts, "component"), "open-groups")
+    if not open_groups.isEmpty():
+        part = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("n_parts"))
+        visits = F.transform(F.array_remove(numbers("n_blocks"), F.col("block")), lambda b: place(b, part, True))
+        at_home = F.transform(numbers("n_parts"), lambda p: place(F.col("block"), p, False))
+        everywhere = F.when(F.col("apart"), F.concat(at_home, visits)).otherwise(at_home)
+        links = links.unionByName(stored(links_of(open_groups, everywhere, visited=True), "late-links"))
     merged = _groups(links)
     final = reps.select("set_key", "rep").join(merged, reps["rep"] == merged["id"], "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id"))

@@ -125,6 +125,19 @@ def test_near_duplicates_match_all_pairs(docs, rows, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_chains_of_near_copies_stay_together_across_blocks(spark):
+    """Made-up texts: each differs from the last by one word, so only neighbours of a chain are similar."""
+    rows = []
+    for chain in range(2):
+        words = [f"w{chain}-{k}" for k in range(100)]
+        for step in range(16):
+            words[(step * 7 + 6) % 94 + 3] = f"new{chain}-{step}"
+            rows.append((step * 2 + chain, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, percent=85, block=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 2 for i, _ in rows}
+
+
 def test_edited_copies_are_nearer_than_neighbours(docs, rows):
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     for k, (i, text) in enumerate(rows):
