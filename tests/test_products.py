@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
 from litspark.operators import products
 from litspark.operators.nearest import most_similar_texts
+from litspark.operators.topics import KeywordSuggester
 from litspark.session import checkpoint_root
 
 VECTORS = "id long, codes array<int>, weights array<double>"
@@ -59,3 +61,13 @@ def test_similar_texts_write_no_pairs(spark, written):
         [(i, [*t, f"own{i}"]) for i, t in _texts(600)], "id long, tokens array<string>"), 2)
     assert found.count() == 1200
     assert written() < 600 * 50
+
+
+def test_suggestions_shuffle_no_pairs_of_articles_and_keywords(spark):
+    schema = "pmid long, title string, abstract_sections array<string>, keyword_lists array<array<string>>"
+    rows = [(i, " ".join(t), ["x"], [[f"k{i}"]]) for i, t in _texts(60)]
+    model = KeywordSuggester().fit(spark.createDataFrame(rows, schema))
+    found = model.suggest(spark.createDataFrame(rows, schema), 2)
+    assert found.count() == 120
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
+    assert found.filter(F.col("score") <= 0).isEmpty()
