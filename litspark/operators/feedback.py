@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litspark.operators.nearest import unit_vectors
+from litspark.operators.nearest import coded_vectors, unit_vectors
+from litspark.operators.products import best_products, token_codes
 from litspark.operators.ranking import rank_rows, top_n_per_group
 from litspark.operators.search import term_matches
 from litspark.session import materialize
@@ -35,11 +36,16 @@ def widened_hits(texts: DataFrame, terms: DataFrame, k: int = 10, best: int = 10
     """
     hits = materialize(term_matches(texts, terms, keep=()), "term-hits")
     vectors = materialize(unit_vectors(texts.select(F.col("pmid").alias("id"), "tokens", F.lit(1).alias("copies"))), "unit-vectors")
-    scored = (feedback_queries(vectors, hits, best, words).join(vectors.withColumnRenamed("id", "pmid"), "token")
-              .groupBy("term_key", "pmid").agg(F.sum(F.col("query_weight") * F.col("weight")).alias("likeness"))
-              .join(hits, ["term_key", "pmid"], "left_anti"))
-    found = materialize(top_n_per_group(scored, ["term_key"], [F.desc("likeness"), F.asc("pmid")], k)
-                        .select("term_key", "pmid", "likeness"), "widened")
+    queries = materialize(feedback_queries(vectors, hits, best, words), "widened-queries")
+    numbers = materialize(queries.select("term_key").distinct().withColumn("id", F.monotonically_increasing_id()), "term-numbers")
+    own = terms.join(numbers, "term_key").select("id", F.explode("q").alias("word")).select("id", F.xxhash64("word").alias("token"))
+    codes = token_codes(queries.select("token").unionByName(own.select("token")).distinct()
+                        .join(vectors.select("token").distinct(), "token", "left_semi"))
+    # A text with all words of the term is a hit.  A term all of whose words stand in every text has no other articles.
+    without = own.join(codes, "token").groupBy("id").agg(F.collect_set("code").alias("without"))
+    asking = coded_vectors(queries.join(numbers, "term_key").select("id", "token", F.col("query_weight").alias("weight")), codes)
+    near = best_products(materialize(asking.join(without, "id"), "coded-queries"), materialize(coded_vectors(vectors, codes), "vector-lists"), k)
+    found = materialize(near.join(numbers, "id").select("term_key", F.col("other").alias("pmid"), F.col("score").alias("likeness")), "widened")
     # A term with fewer articles like its hits takes the first others: at most its hits and k more stand before them.
     short = (hits.groupBy("term_key").agg(F.count(F.lit(1)).alias("n_hits"))
              .join(found.groupBy("term_key").agg(F.count(F.lit(1)).alias("n")), "term_key", "left").filter(f"coalesce(n, 0) < {k}"))

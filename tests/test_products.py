@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litspark.operators import products
+from litspark.operators.feedback import widened_hits
 from litspark.operators.nearest import most_similar_texts
 from litspark.operators.topics import KeywordSuggester
 from litspark.session import checkpoint_root
@@ -63,6 +64,13 @@ def test_similar_texts_write_no_pairs(spark, written):
     assert written() < 600 * 50
 
 
+def test_widened_searches_write_no_pairs(spark, written):
+    texts = spark.createDataFrame([(i, [*t, f"own{i}"]) for i, t in _texts(600)], "pmid long, tokens array<string>")
+    terms = spark.createDataFrame([(f"own{i}", [f"own{i}"]) for i in range(300)], "term_key string, q array<string>")
+    assert widened_hits(texts, terms, k=2)[0].count() == 600
+    assert written() < 600 * 80
+
+
 def test_suggestions_shuffle_no_pairs_of_articles_and_keywords(spark):
     schema = "pmid long, title string, abstract_sections array<string>, keyword_lists array<array<string>>"
     rows = [(i, " ".join(t), ["x"], [[f"k{i}"]]) for i, t in _texts(60)]
