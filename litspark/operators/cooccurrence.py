@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litspark.operators.ranking import rank_rows
+from litspark.session import materialize
+
 
 def frequent_items(item_rows: DataFrame, item: str, min_articles: int) -> DataFrame:
     """Distinct ``(pmid, item)`` rows of items listed on at least ``min_articles`` articles."""
@@ -27,14 +30,18 @@ def frequent_items(item_rows: DataFrame, item: str, min_articles: int) -> DataFr
 def pair_counts(item_rows: DataFrame, item: str, min_articles: int = 2,
                 names: tuple[str, str] = ("item_a", "item_b"), slices: int | None = None) -> DataFrame:
     """``(a, b, n_articles)`` for pairs of different items together on >= ``min_articles`` articles."""
-    rows = frequent_items(item_rows, item, max(min_articles, 1))
-    lists = rows.groupBy("pmid").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    rows = materialize(frequent_items(item_rows, item, max(min_articles, 1)), "listed-items")
+    # Numbered in their order; a pair is shuffled as one long, however long the names are.
+    numbers = materialize(rank_rows(rows.select(item).distinct(), [item], rank_col="_no"), "item-numbers")
+    lists = rows.join(numbers, item).groupBy("pmid").agg(F.array_sort(F.collect_list("_no")).alias("_items"))
     starts = lists.select("pmid", "_items", F.posexplode("_items").alias("_i", "_a"))
     if slices:
         starts = starts.repartition(slices, "pmid", "_i")
+    later = F.slice("_items", F.col("_i") + 2, F.size("_items") - F.col("_i") - 1)
+    pairs = starts.select(F.explode(F.transform(later, lambda b: F.shiftleft(F.col("_a").cast("long"), 32) + b)).alias("_pair"))
+    counts = pairs.groupBy("_pair").agg(F.count(F.lit(1)).alias("n_articles")).filter(F.col("n_articles") >= min_articles)
     a, b = names
-    pairs = starts.select(
-        F.col("_a").alias(a),
-        F.explode(F.slice("_items", F.col("_i") + 2, F.size("_items") - F.col("_i") - 1)).alias(b))
-    return (pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("n_articles"))
-            .filter(F.col("n_articles") >= min_articles))
+    side = lambda name: numbers.select(F.col("_no").alias(f"_{name}"), F.col(item).alias(name))
+    return (counts.select(F.shiftright("_pair", 32).cast("int").alias(f"_{a}"),
+                          F.col("_pair").bitwiseAND(0x7FFFFFFF).cast("int").alias(f"_{b}"), "n_articles")
+            .join(side(a), f"_{a}").join(side(b), f"_{b}").select(a, b, "n_articles"))
