@@ -74,68 +74,79 @@ def coauthor_pagerank(incidence: DataFrame, repeated_pairs: DataFrame, damping:
 
     With even teleport and nodes without neighbours spreading their score
     evenly, the fixed point is ``y / sum(y)`` where ``y = 1 + d P y`` and ``P``
-    is the random-walk matrix (an isolated node has ``y = 1``).  ``P`` of an
-    undirected graph has real eigenvalues in ``[-1, 1]``, so ``y`` is solved by
-    Chebyshev semi-iteration, which converges at about 0.56 per step for
-    ``d = 0.85`` instead of 0.85 for plain power steps.  Every second step is
-    written to the shared checkpoint folder and read back; iteration stops when
-    the total change of the normalised scores in one step is below ``tol``.
+    is the random-walk matrix (an isolated node has ``y = 1``).  All nodes of a group
+    that are in no other one have the same score, which follows from those of the
+    group's other nodes.  So only nodes of several groups take part in the steps.  For mass per
+    neighbour, ``z = y / degree``, their equations are symmetric and positive, and are
+    solved by conjugate gradients.  Every step is written to the shared checkpoint folder and read
+    back; the steps end when another walk would change the normalised scores by less than ``tol`` in total.
     """
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
-    sizes = incidence.groupBy("group").agg(F.count(F.lit(1)).alias("_k"))
-    per_node = (incidence.join(sizes, "group").groupBy("id")
-                .agg(F.sum(F.col("_k") - 1).alias("_raw"), F.count(F.lit(1)).alias("n_groups")))
-    excess = repeated_pairs.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("m") - 1).alias("_extra"))
-    nodes = materialize(per_node.join(excess, "id", "left").select(
-        "id", "n_groups", (F.col("_raw") - F.coalesce("_extra", F.lit(0))).cast("double").alias("deg")), "pr-nodes")
-    inc = materialize(incidence.select("group", "id"), "pr-incidence")
-    pairs = materialize(repeated_pairs.select("a", "b", (F.col("m") - 1).cast("double").alias("extra")),
-                        "pr-pairs")
-
-    def walk(cur: DataFrame) -> DataFrame:
-        """``cur`` plus ``px``: d times the random-walk step applied to ``x``."""
-        cw = cur.withColumn("w", F.when(F.col("deg") > 0, F.col("x") / F.col("deg")).otherwise(0.0))
-        w = cw.select("id", "w")
-        group_mass = inc.join(w, "id").groupBy("group").agg(F.sum("w").alias("g"))
+    counts = incidence.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = materialize(incidence.join(counts, "id").select("group", "id", (F.col("_n") == 1).alias("once")), "pr-rows")
+    # What the nodes of one group only pass on is their ``share`` of the mass that the others send into the group.
+    groups = materialize(
+        rows.groupBy("group").agg(F.count(F.lit(1)).alias("k"), F.count_if("once").alias("n_once"),
+                                  F.collect_list(F.when(~F.col("once"), F.col("id"))).alias("members"))
+        .withColumn("share", F.when((F.col("k") > 1) & (F.col("n_once") > 0), F.col("n_once") / (
+            F.col("k") - 1 - damping * (F.col("n_once") - 1))).otherwise(0.0)), "pr-groups")
+    shared = groups.filter(F.size("members") > 0).select("group", "k", "share", "members")
+    surplus = repeated_pairs.groupBy(F.col("a").alias("id")).agg(
+        F.sum(F.col("m") - 1).alias("_extra"),
+        F.collect_list(F.struct(F.col("b").alias("id"), (F.col("m") - 1).cast("double").alias("extra"))).alias("again"))
+    nodes = materialize(
+        shared.select("group", "k", "share", F.explode("members").alias("id")).groupBy("id")
+        .agg(F.sum(F.col("k") - 1).alias("_raw"), F.count(F.lit(1)).alias("n_groups"), F.sum("share").alias("share"),
+             F.collect_list("group").alias("groups"))
+        .join(surplus, "id", "left")
+        .select("id", "n_groups", "share", "groups", "again",
+                (F.col("_raw") - F.coalesce("_extra", F.lit(0))).cast("double").alias("deg")), "pr-nodes")
+
+    def group_sums(cur: DataFrame, x: str) -> DataFrame:
+        return cur.select(x, F.explode("groups").alias("group")).groupBy("group").agg(F.sum(x).alias("g"))
+
+    def applied(cur: DataFrame, x: str) -> DataFrame:
+        """``cur`` plus ``ax``: the left side of the equations for ``x``."""
         # Mass arriving through each shared group, minus the surplus of neighbours shared twice or more.
-        arriving = (inc.join(group_mass, "group").select("id", F.col("g").alias("v"))
-                    .unionByName(pairs.join(w.withColumnRenamed("id", "a"), "a")
-                                 .select(F.col("b").alias("id"), (-F.col("extra") * F.col("w")).alias("v"))))
+        arriving = (group_sums(cur, x).join(shared, "group")
+                    .select(F.explode("members").alias("id"), (F.col("g") * (1 + damping * F.col("share"))).alias("v"))
+                    .unionByName(cur.select(x, F.explode("again").alias("e"))
+                                 .select("e.id", (-F.col("e.extra") * F.col(x)).alias("v"))))
         incoming = arriving.groupBy("id").agg(F.sum("v").alias("_in"))
-        return (cw.join(incoming, "id", "left")
-                .withColumn("px", damping * (F.coalesce("_in", F.lit(0.0)) - F.col("n_groups") * F.col("w")))
-                .drop("w", "_in"))
-
-    def change(cur: DataFrame) -> float:
-        sx = cur.agg(F.sum("x")).scalar()
-        sp = cur.agg(F.sum("x_prev")).scalar()
-        return cur.agg(F.sum(F.abs(F.col("x") / sx - F.col("x_prev") / sp))).first()[0]
-
-    # Start near the answer: y averages 1 / (1 - d) over every connected component,
-    # and is exactly 1 for a node without neighbours.
-    base = nodes.select("id", "deg", "n_groups",
-                        F.when(F.col("deg") > 0, F.lit(1.0 / (1.0 - damping))).otherwise(F.lit(1.0)).alias("x"))
+        return (cur.join(incoming, "id")
+                .withColumn("ax", F.col("deg") * F.col(x) - damping * (F.col("_in") - F.col("n_groups") * F.col(x)))
+                .drop("_in"))
+
+    fixed = ("id", "deg", "n_groups", "share", "groups", "again")
+    scaled = F.col("r") / (F.col("deg") - damping * damping * F.col("share"))
     steps = IterationFolders(spark, "pr-step")
-    cur = steps.write(walk(base).select("id", "deg", "n_groups", (F.col("px") + 1.0).alias("x"),
-                                        F.col("x").alias("x_prev")))
-    rho2 = damping * damping
-    omega = 1.0
-    k = 0
-    while k < max_iter:
-        # Two steps per written table: the plan of two steps stays small, and the
-        # write, re-read and convergence check are paid once per pair of steps.
-        nxt = cur
-        for _ in range(2):
-            k += 1
-            omega = 1.0 / (1.0 - rho2 / 2.0) if k == 1 else 1.0 / (1.0 - rho2 * omega / 4.0)
-            nxt = walk(nxt).select(
-                "id", "deg", "n_groups",
-                (F.lit(omega) * (F.col("px") + 1.0 - F.col("x_prev")) + F.col("x_prev")).alias("x"),
-                F.col("x").alias("x_prev"))
-        cur = steps.write(nxt)
-        if change(cur) < tol:
-            steps.close()
-            total = cur.agg(F.sum("x")).scalar()
-            return cur.select("id", (F.col("x") / total).alias("score"))
-    raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
+    # Start near the answer: y averages 1 / (1 - d) over every connected component.
+    start = nodes.filter("deg > 0").withColumn("z", 1.0 / (1.0 - damping) / F.col("deg"))
+    cur = steps.write(applied(start, "z").select(*fixed, "z", (1.0 + damping * F.col("share") - F.col("ax")).alias("r")))
+    cur = steps.write(applied(cur.withColumn("u", scaled), "u")
+                      .select(*fixed, "z", "r", "u", "ax", F.lit(0.0).alias("p"), F.lit(0.0).alias("ap")))
+    n_linked = cur.count() + (groups.filter("k > 1").agg(F.sum("n_once")).first()[0] or 0)
+    last, length = None, 0.0
+    for _ in range(max_iter):
+        ru, au, left = cur.agg(F.sum(F.col("r") * F.col("u")), F.sum(F.col("ax") * F.col("u")), F.sum(F.abs("r"))).first()
+        if (left or 0.0) <= tol * n_linked / (1.0 - damping):
+            break
+        turn = ru / last if last else 0.0
+        length = ru / (au - (turn * ru / length if last else 0.0))
+        last = ru
+        moved = (cur.withColumn("p", F.col("u") + turn * F.col("p")).withColumn("ap", F.col("ax") + turn * F.col("ap"))
+                 .withColumn("z", F.col("z") + length * F.col("p")).withColumn("r", F.col("r") - length * F.col("ap"))
+                 .withColumn("u", scaled).drop("ax"))
+        cur = steps.write(applied(moved, "u"))
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
+    steps.close()
+    once = (rows.filter("once").join(groups.select("group", "k", "n_once", "share"), "group")
+            .join(group_sums(cur, "z"), "group", "left")
+            .select("id", F.when(F.col("k") > 1, (F.col("k") - 1) * F.col("share") / F.col("n_once") * (
+                1 + damping * F.coalesce("g", F.lit(0.0)))).otherwise(1.0).alias("y")))
+    found = materialize(once.unionByName(cur.select("id", (F.col("deg") * F.col("z")).alias("y")))
+                        .unionByName(nodes.filter("deg = 0").select("id", F.lit(1.0).alias("y"))), "pr-scores")
+    total = found.agg(F.sum("y")).scalar()
+    return found.select("id", (F.col("y") / total).alias("score"))

@@ -136,6 +136,26 @@ def test_components_and_pagerank(spark):
     assert got == pytest.approx(s, abs=1e-9)
 
 
+def test_pagerank_needs_few_steps(spark):
+    rng = random.Random(5)
+    groups = {g: set(rng.sample(range(60), rng.choice([1, 2, 3, 5]))) | {1000 + g * 10 + j for j in range(rng.choice([0, 0, 1, 3]))}
+              for g in range(70)}
+    groups |= {100: {5000}, 101: {5001}, 102: {5001}, 103: {5002, 5003}}
+    nbrs = defaultdict(set)
+    shared = Counter()
+    for xs in groups.values():
+        for x in xs:
+            nbrs[x] |= xs - {x}
+            shared.update((x, y) for y in xs - {x})
+    y = dict.fromkeys(nbrs, 1.0)
+    for _ in range(250):
+        y = {v: 1 + 0.85 * sum(y[u] / len(nbrs[u]) for u in nbrs[v]) for v in nbrs}
+    inc = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "group long, id long")
+    both = spark.createDataFrame([(a, b, m) for (a, b), m in shared.items() if m > 1], "a long, b long, m long")
+    got = {r.id: r.score for r in coauthor_pagerank(inc, both, max_iter=25).collect()}
+    assert got == pytest.approx({x: v / sum(y.values()) for x, v in y.items()}, abs=1e-10)
+
+
 def test_pair_counts(spark):
     groups = {1: ["a", "b", "c"], 2: ["a", "b"], 3: ["a", "b", "c", "a"], 4: ["c", "d"]}
     rows = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "pmid long, k string")
